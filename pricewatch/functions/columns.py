@@ -131,8 +131,12 @@ def wmean(rate, weight) -> Column:
 
 
 def display_number(c, decimals: int = 1) -> Column:
-    """Number rounded half-even, with '.' thousands and ',' decimals ('1.234,5')."""
-    return F.translate(F.format_number(F.bround(col_of(c), decimals), decimals), ",.", ".,")
+    """Number rounded half-even, with '.' thousands and ',' decimals ('1.234,5').
+
+    Adding 0.0 turns a negative zero into zero, so tiny losses print as '0,0'.
+    """
+    rounded = F.bround(col_of(c), decimals) + F.lit(0.0)
+    return F.translate(F.format_number(rounded, decimals), ",.", ".,")
 
 
 def money_millions_text(c) -> Column:

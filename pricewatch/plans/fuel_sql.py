@@ -224,3 +224,31 @@ SELECT row_number() OVER (ORDER BY month NULLS FIRST, txn_date NULLS FIRST, stat
                           fuel NULLS FIRST, litres NULLS FIRST, amount NULLS FIRST,
                           source_file NULLS FIRST, station_ref NULLS FIRST) AS line_no,
        month, txn_date, station_id, fuel, litres, amount FROM fuel""")
+
+FUEL_PRICE_HISTORY_STREAM_SQL = _with(FLAT_CTE, """,
+hw AS (
+  SELECT station_id, fuel, max((valid_from, coalesce(valid_time, '00:00:00'))) AS hw
+  FROM price_history GROUP BY ALL
+),
+cand AS (
+  SELECT f.station_id, f.fuel, f.valid_from, f.valid_time, f.price, f.load_date,
+         (f.valid_from, coalesce(f.valid_time, '00:00:00')) AS o, hw.hw
+  FROM flat f LEFT JOIN hw ON hw.station_id = f.station_id AND hw.fuel = f.fuel
+),
+prior AS (
+  SELECT *, max(o) OVER (PARTITION BY station_id, fuel ORDER BY load_date
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS prev
+  FROM cand
+),
+appended AS (
+  SELECT station_id, fuel, valid_from, valid_time, price, min(load_date) AS seen_on FROM prior
+  WHERE CASE WHEN hw IS NULL AND prev IS NULL THEN true
+             WHEN hw IS NULL THEN o > prev
+             WHEN prev IS NULL THEN o > hw
+             ELSE o > hw AND o > prev END
+  GROUP BY station_id, fuel, valid_from, valid_time, price
+)
+SELECT station_id, fuel, valid_from, valid_time, price, seen_on FROM price_history
+UNION ALL SELECT * FROM appended""")
+
+ARCHIVE_RAW_FEED_SQL = "SELECT snapshot_id, load_date, body FROM station_snapshots"

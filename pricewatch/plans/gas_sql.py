@@ -23,7 +23,7 @@ gas_bench AS (
   FROM gas_quotes GROUP BY ALL
 )"""
 
-LEDGER_CTE = FLAT_GAS_CTE + "," + ORDER_LINES_CTE + r""",
+GAS_TAIL_CTE = r"""
 cat AS (
   SELECT product_id, type_id, name AS brand, model, trim(measure) AS region FROM gas_catalogue
   WHERE measure IS NOT NULL AND trim(measure) <> ''
@@ -43,6 +43,9 @@ gas AS (
 )"""
 
 
+LEDGER_CTE = FLAT_GAS_CTE + "," + ORDER_LINES_CTE + "," + GAS_TAIL_CTE
+
+
 def _with(cte: str, body: str) -> str:
     return "WITH " + cte.strip() + "\n" + body
 
