@@ -310,8 +310,49 @@ def appendable_changes(staged: DataFrame, history: DataFrame) -> DataFrame:
             .select(*HISTORY_COLUMNS))
 
 
-def reload_history_range(history: DataFrame, dump: DataFrame, start: str, end: str) -> DataFrame:
-    """Repair [start, end] of history with the rows of an open-data dump in that range."""
+def reload_history_range(history: DataFrame, dump: DataFrame, start, end) -> DataFrame:
+    """Repair [start, end] of history with the rows of an open-data dump in that range.
+
+    ``start`` and ``end`` are dates, date text or date columns.
+    """
     in_range = F.col("valid_from").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     keep = history.filter(~F.coalesce(in_range, F.lit(False)))
     return keep.select(*HISTORY_COLUMNS).unionByName(dump.filter(in_range).select(*HISTORY_COLUMNS))
+
+
+def normalize_price_dump(dump: DataFrame, load_date, fuels=config.STATION_FEED_FUELS,
+                         fuel_col: str = "combustible") -> DataFrame:
+    """Conform a yearly open-data price dump to the change layout, keeping listed fuels.
+
+    Dumps carry the station as ``id`` (or ``codigo`` in later years),
+    ``fecha_actualizacion`` and ``precio``; later years add ``hora_actualizacion``.
+    """
+    id_col = "codigo" if "codigo" in dump.columns else "id"
+    time = F.col("hora_actualizacion") if "hora_actualizacion" in dump.columns else F.lit(None)
+    return (dump.select(F.lower(F.trim(F.col(id_col))).alias("station_id"),
+                        F.upper(F.trim(F.col(fuel_col))).alias("fuel"),
+                        C.parse_date_text("fecha_actualizacion").alias("valid_from"),
+                        time.cast("string").alias("valid_time"),
+                        F.trim(F.col("precio").cast("string")).try_cast("double").alias("price"))
+            .filter(F.col("fuel").isin(list(fuels)) & F.col("price").isNotNull()
+                    & F.col("station_id").isNotNull() & F.col("valid_from").isNotNull())
+            .withColumn("seen_on", F.lit(load_date).cast("date")))
+
+
+def rebuild_history(untimed: DataFrame, timed: DataFrame, load_date,
+                    fuels=config.STATION_FEED_FUELS) -> DataFrame:
+    """Full rebuild of the price history from yearly dumps.
+
+    Years without a time of day keep each day's highest price per station and
+    fuel. The timed year is then merged like a daily load: changes already loaded
+    are dropped, changes of new keys are added, and known keys only take changes
+    after their latest one.
+    """
+    base = normalize_price_dump(untimed, load_date, fuels)
+    daily = (daily_max_price(base.withColumn("valid_time", F.lit(None).cast("string")))
+             .select("station_id", "fuel", "valid_from", F.lit(None).cast("string").alias("valid_time"),
+                     F.col("max_price").alias("price"), F.lit(load_date).cast("date").alias("seen_on")))
+    staged = drop_already_loaded(staged_changes(normalize_price_dump(timed, load_date, fuels)), daily)
+    appended = (new_station_rows(staged, daily).unionByName(rows_after_high_water(staged, daily))
+                .distinct().withColumn("seen_on", F.lit(load_date).cast("date")))
+    return daily.select(*HISTORY_COLUMNS).unionByName(appended.select(*HISTORY_COLUMNS))

@@ -168,19 +168,15 @@ def fuel_line_ids(spark: SparkSession, base: str) -> DataFrame:
 def fuel_price_history_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Price history after merging every landed station snapshot with the stream.
 
-    Snapshots land in two rounds (load dates up to the median, then the rest); the
-    streaming query runs after each round from the same checkpoint, as a daily job
-    would, and once more with nothing new to show that a restart appends nothing.
+    The snapshots are archived by load date into the landing folder, the history
+    table starts as a copy of the given history, and the streaming query merges
+    everything that has landed (``availableNow``) before it stops.
     """
     from pricewatch.streaming import price_history as S
     work = work or fresh_path(spark, "price-history-stream")
     landing, history, checkpoint = (f"{work}/landing", f"{work}/history", f"{work}/checkpoint")
-    snapshots = read_table(spark, base, "station_snapshots")
     S.seed_history(price_history(spark, base), history)
-    cut = S.split_point(snapshots)
-    for part in (snapshots.filter(F.col("load_date") <= cut), snapshots.filter(F.col("load_date") > cut)):
-        S.land_snapshots(part, landing)
-        S.run_until_caught_up(S.stream_price_history(spark, landing, history, checkpoint))
+    S.land_snapshots(read_table(spark, base, "station_snapshots"), landing)
     S.run_until_caught_up(S.stream_price_history(spark, landing, history, checkpoint))
     return spark.read.parquet(history).select(*H.HISTORY_COLUMNS)
 

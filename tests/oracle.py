@@ -13,7 +13,8 @@ import duckdb
 
 def data_dir(scale: str = "sf0.01") -> str:
     """Folder of one scale of the test tables, under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    root = os.environ["TEST_DATA_DIR"]
+    return os.path.join(root, scale)
 
 
 def duck_connection(base: str) -> duckdb.DuckDBPyConnection:
