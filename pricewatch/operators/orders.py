@@ -82,34 +82,38 @@ def convert_currency_asof(headers: DataFrame, rates: DataFrame) -> DataFrame:
     return resolve_rates_asof(currency_asof_keys(headers), rates)
 
 
-def build_order_lines(headers: DataFrame, items: DataFrame, orgs: DataFrame) -> DataFrame:
+def build_order_lines(headers: DataFrame, items: DataFrame, orgs: DataFrame | None) -> DataFrame:
     """Header-item lines with buyer and seller names and the product id of the text.
 
     Buyer and seller names are trimmed and upper-cased; an unknown organisation
-    gives NULL. Lines are never merged.
+    gives NULL. Without ``orgs`` the names are left out (and so are those joins).
+    Lines are never merged.
     """
     h = headers.select("order_id", "order_code", F.to_date("sent_at").alias("order_date"),
                        normalized_currency("currency").alias("currency"),
                        "buyer_org", "seller_org")
     i = items.select("item_id", "order_id", "tender_id", "agreement_id", "description",
                      "quantity", "total_amount")
-    buyers = orgs.select(F.col("org_code").alias("buyer_org"),
-                         F.upper(F.trim("legal_name")).alias("buyer"))
-    sellers = orgs.select(F.col("org_code").alias("seller_org"),
-                          F.upper(F.trim("legal_name")).alias("seller"))
-    return (i.join(h, "order_id", "inner")
-            .join(buyers, "buyer_org", "left")
-            .join(sellers, "seller_org", "left")
-            .withColumn("product_id", C.product_id_from_text("description")))
+    lines = i.join(h, "order_id", "inner")
+    if orgs is not None:
+        buyers = orgs.select(F.col("org_code").alias("buyer_org"),
+                             F.upper(F.trim("legal_name")).alias("buyer"))
+        sellers = orgs.select(F.col("org_code").alias("seller_org"),
+                              F.upper(F.trim("legal_name")).alias("seller"))
+        lines = lines.join(buyers, "buyer_org", "left").join(sellers, "seller_org", "left")
+    return lines.withColumn("product_id", C.product_id_from_text("description"))
 
 
-def price_in_pesos(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def price_in_pesos(lines: DataFrame, rates: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Line amount in pesos at the as-of rate, and the net unit price.
 
-    The key set (currency x day) is bounded by the calendar, so it is broadcast.
+    ``keys`` are the (currency, order_date) pairs to resolve; pass them from the
+    headers so the lines are not computed twice. The key set (currency x day) is
+    bounded by the calendar, so the resolved rates are broadcast.
     """
-    keys = (lines.filter(F.col("currency") != config.LOCAL_CURRENCY)
-            .select("currency", "order_date").distinct())
+    if keys is None:
+        keys = (lines.filter(F.col("currency") != config.LOCAL_CURRENCY)
+                .select("currency", "order_date").distinct())
     resolved = F.broadcast(resolve_rates_asof(keys, rates))
     joined = lines.join(resolved, ["currency", "order_date"], "left")
     amount = F.when(F.col("currency") == config.LOCAL_CURRENCY,
@@ -122,8 +126,9 @@ def price_in_pesos(lines: DataFrame, rates: DataFrame) -> DataFrame:
 def eligible_order_lines(headers: DataFrame, items: DataFrame, orgs: DataFrame,
                          rates: DataFrame, **header_rules) -> DataFrame:
     """Framework lines of accepted orders, priced in pesos, one row per item."""
-    lines = build_order_lines(eligible_headers(headers, **header_rules), items, orgs)
-    return price_in_pesos(lines, rates).select(*LINE_COLUMNS)
+    accepted = eligible_headers(headers, **header_rules)
+    lines = build_order_lines(accepted, items, orgs)
+    return price_in_pesos(lines, rates, currency_asof_keys(accepted)).select(*LINE_COLUMNS)
 
 
 def exclude_products(lines: DataFrame, ids: Iterable[int] = ()) -> DataFrame:

@@ -126,30 +126,37 @@ def quarantine_outliers(quotes: DataFrame, lo: float = config.OUTLIER_LIMITS[0],
         F.col("s.review").alias("review"))
 
 
-def tag_cleaning_stages(scanned: DataFrame, blocked: Iterable[str] = (),
-                        keep: str = "first",
-                        limits: tuple[float, float] = config.OUTLIER_LIMITS) -> DataFrame:
-    """Each distinct quote row with the cleaning stage that removes it, or 'kept'.
-
-    ``copies`` is how many input rows the distinct row stands for; all but one of
-    them are exact duplicates. Stages run in order: duplicates, repeat captures,
-    invalid quotes, outlier products.
-    """
+def _capture_winners_scored(scanned: DataFrame, blocked: Iterable[str], keep: str,
+                            limits: tuple[float, float]):
+    """Shared steps of the cleaning: distinct rows with their copy count, their
+    capture rank, and the valid winners scored against their product-week mean."""
     cols = [c for c in scanned.columns if c != "report_date"] + ["report_date"]
     distinct = scanned.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     tie_break = [F.col(c).asc_nulls_last() for c in cols if c not in CAPTURE_KEY + ["captured_at", "price"]]
     w = Window.partitionBy(*CAPTURE_KEY).orderBy(*capture_order(keep), *tie_break)
     ranked = distinct.withColumn("capture_rank", F.row_number().over(w))
-    winners = ranked.filter(F.col("capture_rank") == 1)
-    valid = winners.filter(valid_quote(blocked))
+    valid = ranked.filter((F.col("capture_rank") == 1) & valid_quote(blocked))
     stats = outlier_stats(valid, limits[0], limits[1]).alias("s")
     v = valid.alias("v")
     scored = (v.join(stats, null_safe_on(v, stats, PRODUCT_WEEK), "inner")
               .select("v.*", F.col("s.mean_price").alias("mean_price"),
-                      F.col("s.review").alias("review")))
-    scored = scored.withColumn(
-        "deviation", F.lit(100.0) * (F.col("price") / F.col("mean_price") - F.lit(1.0)))
-    scored = scored.withColumn("stage", F.when(F.col("review"), "outliers").otherwise("kept"))
+                      F.col("s.review").alias("review"))
+              .withColumn("deviation",
+                          F.lit(100.0) * (F.col("price") / F.col("mean_price") - F.lit(1.0)))
+              .withColumn("stage", F.when(F.col("review"), "outliers").otherwise("kept")))
+    return cols, ranked, scored
+
+
+def tag_cleaning_stages(scanned: DataFrame, blocked: Iterable[str] = (),
+                        keep: str = "first",
+                        limits: tuple[float, float] = config.OUTLIER_LIMITS) -> DataFrame:
+    """Each distinct quote row with the cleaning stage that removes it, or 'kept'.
+
+    ``copies`` is how many input rows the distinct row stands for; all but one of
+    them are exact duplicates. Stages run in order: duplicates, repeat captures,
+    invalid quotes, outlier products.
+    """
+    cols, ranked, scored = _capture_winners_scored(scanned, blocked, keep, limits)
     removed_early = (ranked
                      .withColumn("stage", F.when(F.col("capture_rank") > 1, "repeat_captures")
                                  .when(~valid_quote(blocked), "invalid"))
@@ -160,6 +167,17 @@ def tag_cleaning_stages(scanned: DataFrame, blocked: Iterable[str] = (),
     return scored.select(*keep_cols).unionByName(removed_early.select(*keep_cols))
 
 
+def clean_quotes(scanned: DataFrame, blocked: Iterable[str] = (), keep: str = "first",
+                 limits: tuple[float, float] = config.OUTLIER_LIMITS) -> DataFrame:
+    """The quotes that survive every cleaning stage, category trimmed.
+
+    Same rows as the 'kept' stage of ``tag_cleaning_stages``, without computing the
+    removed rows.
+    """
+    _, _, scored = _capture_winners_scored(scanned, blocked, keep, limits)
+    return scored.filter(F.col("stage") == "kept").withColumn("category", F.trim("category"))
+
+
 def clean_quotes_from_stages(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("stage") == "kept").withColumn("category", F.trim("category"))
 

@@ -46,8 +46,10 @@ def gas_line_attributes(spark: SparkSession, base: str) -> DataFrame:
     return GA.gas_line_attributes(order_lines(spark, base), read_table(spark, base, "gas_catalogue"))
 
 
-def gas_ledger(spark: SparkSession, base: str, discount: float = 0.0) -> DataFrame:
-    return GA.gas_ledger(order_lines(spark, base), read_table(spark, base, "gas_catalogue"),
+def gas_ledger(spark: SparkSession, base: str, discount: float = 0.0,
+               lines: DataFrame | None = None) -> DataFrame:
+    lines = order_lines(spark, base) if lines is None else lines
+    return GA.gas_ledger(lines, read_table(spark, base, "gas_catalogue"),
                          weekly_benchmark(spark, base), discount)
 
 

@@ -16,7 +16,7 @@ from pricewatch import config
 from pricewatch.operators import goods as G
 from pricewatch.operators import orders as O
 from pricewatch.operators import quotes as Q
-from pricewatch.session import read_table
+from pricewatch.session import read_table, shared_dir
 
 SCAN_COLUMNS = ["product_code", "store_id", "category", "captured_at", "store_name", "price",
                 "source_file", "report_date"]
@@ -35,7 +35,7 @@ def tagged_quotes(spark: SparkSession, base: str, blocked: Iterable[str] = ()) -
 
 
 def clean_quotes(spark: SparkSession, base: str, blocked: Iterable[str] = ()) -> DataFrame:
-    return Q.clean_quotes_from_stages(tagged_quotes(spark, base, blocked))
+    return Q.clean_quotes(scanned_quotes(spark, base), blocked=blocked)
 
 
 def scan_quote_files(spark: SparkSession, base: str) -> DataFrame:
@@ -121,6 +121,17 @@ def order_lines(spark: SparkSession, base: str) -> DataFrame:
                                   read_table(spark, base, "exchange_rates"))
 
 
+def shared_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Eligible lines computed once and checkpointed to the shared folder.
+
+    Ledgers read the lines several times (goods lines, Pareto spend, gas lines,
+    spend totals); reading a checkpoint is cheaper than repeating the item-header
+    join, and the checkpoint survives a lost executor.
+    """
+    shared_dir(spark)
+    return order_lines(spark, base).checkpoint(eager=True)
+
+
 def eligible_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """Framework order lines of accepted orders, priced in pesos."""
     return order_lines(spark, base)
@@ -158,8 +169,7 @@ def top80_product_flags(spark: SparkSession, base: str) -> DataFrame:
     """Monthly Pareto flags over each agreement's trailing six-month spend."""
     lines = O.price_in_pesos(
         O.build_order_lines(O.eligible_headers(read_table(spark, base, "order_headers")),
-                            read_table(spark, base, "order_items"),
-                            read_table(spark, base, "organizations")),
+                            read_table(spark, base, "order_items"), None),
         read_table(spark, base, "exchange_rates"))
     return G.top80_product_flags(lines)
 
@@ -171,18 +181,18 @@ def goods_lines(lines: DataFrame, gas_agreement: int = config.GAS_AGREEMENT_ID)
     return lines.filter(~F.col("agreement_id").eqNullSafe(F.lit(gas_agreement)))
 
 
-def goods_ledger_from(lines: DataFrame, scanned: DataFrame, tagged: DataFrame) -> DataFrame:
-    clean = Q.clean_quotes_from_stages(tagged)
+def goods_ledger_from(lines: DataFrame, scanned: DataFrame, clean: DataFrame) -> DataFrame:
     bench = Q.product_benchmark(clean)
     food = Q.food_products(scanned)
     flags = G.top80_product_flags(lines)
     return G.goods_ledger(goods_lines(lines), bench, food, flags)
 
 
-def goods_weekly_savings(spark: SparkSession, base: str) -> DataFrame:
+def goods_weekly_savings(spark: SparkSession, base: str, lines: DataFrame | None = None) -> DataFrame:
     """Weekly goods savings ledger: lines priced against cleaned shop quotes."""
     scanned = scanned_quotes(spark, base)
-    return goods_ledger_from(order_lines(spark, base), scanned, Q.tag_cleaning_stages(scanned))
+    lines = shared_lines(spark, base) if lines is None else lines
+    return goods_ledger_from(lines, scanned, Q.clean_quotes(scanned))
 
 
 def goods_line_savings(spark: SparkSession, base: str) -> DataFrame:
@@ -219,9 +229,8 @@ def suspicious_savings(spark: SparkSession, base: str,
 def overpriced_product_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Clean quotes behind each overpriced product's benchmark."""
     scanned = scanned_quotes(spark, base)
-    tagged = Q.tag_cleaning_stages(scanned)
-    ledger = goods_ledger_from(order_lines(spark, base), scanned, tagged)
-    clean = Q.clean_quotes_from_stages(tagged)
+    clean = Q.clean_quotes(scanned)
+    ledger = goods_ledger_from(shared_lines(spark, base), scanned, clean)
     return G.overpriced_product_quotes(clean, G.overpriced_products(ledger)).select(
         "report_date", "product_code", "store_id", "product_url", "captured_at", "price")
 
