@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewatch.session import shared_dir
+from pricewatch.session import materialize
 
 _POSITION_BITS = 33
 
@@ -15,14 +15,12 @@ def sequential_ids(df: DataFrame, order: list[str], name: str = "row_no") -> Dat
 
     The rows are range-partitioned and sorted, each row gets its position inside its
     partition, and a small table of per-partition counts (one row per partition)
-    turns positions into global numbers. The sorted rows are checkpointed to the
-    shared folder first, so both passes see the same order even after a lost
+    turns positions into global numbers. The sorted rows and their ids are written
+    to the shared folder first, so both passes see the same ids even after a lost
     executor. Rows equal in every ``order`` column are interchangeable.
     """
-    shared_dir(df.sparkSession)
-    sorted_rows = (df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-                   .withColumn("_mid", F.monotonically_increasing_id())
-                   .checkpoint(eager=True))
+    sorted_rows = materialize(df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+                              .withColumn("_mid", F.monotonically_increasing_id()), "sorted-rows")
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     pos = F.col("_mid") - F.shiftleft(part, _POSITION_BITS)
     counts = (sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")))

@@ -16,7 +16,7 @@ from pricewatch import config
 from pricewatch.operators import goods as G
 from pricewatch.operators import orders as O
 from pricewatch.operators import quotes as Q
-from pricewatch.session import read_table, shared_dir
+from pricewatch.session import materialize, read_table
 
 SCAN_COLUMNS = ["product_code", "store_id", "category", "captured_at", "store_name", "price",
                 "source_file", "report_date"]
@@ -122,14 +122,14 @@ def order_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shared_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Eligible lines computed once and checkpointed to the shared folder.
+    """Eligible lines computed once and written as a table in the shared folder.
 
     Ledgers read the lines several times (goods lines, Pareto spend, gas lines,
-    spend totals); reading a checkpoint is cheaper than repeating the item-header
-    join, and the checkpoint survives a lost executor.
+    spend totals); scanning the written table, with only the columns each reader
+    needs, is cheaper than repeating the item-header join, and the table survives
+    a lost executor.
     """
-    shared_dir(spark)
-    return order_lines(spark, base).checkpoint(eager=True)
+    return materialize(order_lines(spark, base), "order-lines")
 
 
 def eligible_order_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -62,3 +62,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one run's outputs."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but the plan runs once (a reliable
+    RDD checkpoint runs it a second time to write it) and later readers get
+    column pruning and filter pushdown from the Parquet scan. The table lives in
+    the shared folder, so it survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

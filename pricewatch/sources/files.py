@@ -117,9 +117,16 @@ def replace_table(df: DataFrame, target: str) -> None:
 
 
 def write_by_period(df: DataFrame, target: str, period_cols: Iterable[str]) -> None:
-    """One dataset per period; a rerun replaces only the periods present in ``df``."""
+    """One dataset per period; a rerun replaces only the periods present in ``df``.
+
+    Rows are rebalanced on the period columns before the write: adaptive execution
+    merges small periods into one task and splits a period that holds a large share
+    of the rows over several tasks, so the file count stays near the data size
+    divided by the advisory partition size plus the number of periods, and no period
+    is written by a single overloaded task.
+    """
     cols = list(period_cols)
-    (df.repartition(*cols).write.mode("overwrite")
+    (df.hint("rebalance", *cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(target))
 
 
