@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewatch import config
 from pricewatch.functions import columns as C
+from pricewatch.operators.quantiles import exact_quantiles
 
 FLAT_COLUMNS = ["feed_row_id", "offer_index", "company_id", "company_name", "brand", "gas_type",
                 "size", "unit", "price", "commune_id", "commune", "region_id", "region",
@@ -144,14 +145,14 @@ def gas_savings_by_size(ledger: DataFrame) -> DataFrame:
 def price_box_stats(quotes: DataFrame, by=("region", "model"), value: str = "price") -> DataFrame:
     """Quartiles (exact, linear interpolation), 1.5 x IQR whiskers and outlier count.
 
-    Prices are first counted per distinct value, so the exact percentile works on
-    (value, count) pairs with partial aggregation before the shuffle.
+    Prices are first counted per distinct value (partial aggregation before the
+    shuffle); the quartiles come from a distributed sort of the (value, count)
+    pairs (``exact_quantiles``), so no group is held by one task.
     """
     by = list(by)
     counted = quotes.groupBy(*by, value).agg(F.count(F.lit(1)).alias("freq"))
-    q = counted.groupBy(*by).agg(
-        F.percentile(F.col(value).cast("double"), [0.25, 0.5, 0.75], F.col("freq")).alias("q"),
-        F.sum("freq").alias("n"))
+    sizes = counted.groupBy(*by).agg(F.sum("freq").alias("n"))
+    q = exact_quantiles(counted, by, value, "freq", [0.25, 0.5, 0.75]).join(sizes, by, "inner")
     q = (q.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                   F.col("q")[2].alias("q3"))
          .withColumn("iqr", F.col("q3") - F.col("q1"))
