@@ -134,6 +134,27 @@ def fuel_line_savings(df: DataFrame) -> DataFrame:
             .withColumn("kind", F.when(F.col("fuel") == config.DIESEL_CODE, "diesel").otherwise("petrol")))
 
 
+def matched_purchases(statements: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Fuel purchases with litres and amount, each paired with the regulator
+    station(s) of its supplier station, and the fuel as the station feed keys it.
+
+    Identical statement rows collapse first; a supplier station mapped to two
+    regulator stations gives two rows.
+    """
+    normalized = normalize_fuel_statements(statements.distinct())
+    lines = normalized.filter((F.col("fuel") != config.OTHER_FUEL) & (F.col("litres") > 0)
+                              & (F.col("amount") > 0))
+    pairs = crosswalk_pairs(crosswalk).withColumnRenamed("supplier_station_id", "station_ref")
+    return lines.join(pairs, "station_ref", "inner").withColumn("feed_fuel", panel_fuel("fuel"))
+
+
+def purchase_keys(matched: DataFrame) -> DataFrame:
+    """Distinct (station_id, fuel, day) of dated purchases, fuel as the feed keys it."""
+    return (matched.select("station_id", F.col("feed_fuel").alias("fuel"),
+                           F.col("txn_date").alias("day"))
+            .filter(F.col("day").isNotNull()).distinct())
+
+
 def fuel_ledger(statements: DataFrame, crosswalk: DataFrame, history: DataFrame,
                 band=config.PAID_PRICE_BAND) -> DataFrame:
     """Card purchases matched to their station and priced at the day's list price.
@@ -142,14 +163,8 @@ def fuel_ledger(statements: DataFrame, crosswalk: DataFrame, history: DataFrame,
     regulator stations gives two lines. ``priced`` lines have a list price and a paid
     price in the inclusive band.
     """
-    normalized = normalize_fuel_statements(statements.distinct())
-    lines = normalized.filter((F.col("fuel") != config.OTHER_FUEL) & (F.col("litres") > 0)
-                              & (F.col("amount") > 0))
-    pairs = crosswalk_pairs(crosswalk).withColumnRenamed("supplier_station_id", "station_ref")
-    matched = lines.join(pairs, "station_ref", "inner").withColumn("feed_fuel", panel_fuel("fuel"))
-    keys = matched.select("station_id", F.col("feed_fuel").alias("fuel"),
-                          F.col("txn_date").alias("day")).filter(F.col("day").isNotNull()).distinct()
-    prices = H.price_asof(keys, history).select(
+    matched = matched_purchases(statements, crosswalk)
+    prices = H.price_asof(purchase_keys(matched), history).select(
         "station_id", F.col("fuel").alias("feed_fuel"), F.col("day").alias("txn_date"),
         F.col("price").alias("list_price"))
     priced = fuel_line_savings(matched.join(prices, ["station_id", "feed_fuel", "txn_date"], "left"))

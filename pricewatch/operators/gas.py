@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,20 +114,22 @@ def gas_line_savings(df: DataFrame, discount: float = 0.0, vat: float = config.V
 
 
 def gas_ledger(lines: DataFrame, catalogue: DataFrame, benchmark: DataFrame,
-               discount: float = 0.0) -> DataFrame:
+               discount: float = 0.0, keep: Iterable[str] = ()) -> DataFrame:
     """Cylinder lines of the gas agreement priced at the week's regional benchmark.
 
     Regions match after trimming, case folding and accent removal. Identical lines
-    of one order stay separate.
+    of one order stay separate. ``keep`` names benchmark columns to carry along
+    (such as where a projected price came from).
     """
+    keep = list(keep)
     products = F.broadcast(catalogue_products(catalogue).filter(F.col("type_id") == 1))
     priced_lines = (gas_lines(lines).join(products, "product_id", "inner")
                     .withColumn("week", C.monday("order_date"))
                     .withColumn("rkey", region_key("region")))
     bench = benchmark.select("brand", "model", region_key("region").alias("rkey"), "week",
-                             F.col("mean_price").alias("benchmark"))
+                             F.col("mean_price").alias("benchmark"), *keep)
     joined = priced_lines.join(bench, ["brand", "model", "rkey", "week"], "left")
-    return gas_line_savings(joined, discount).select(*LEDGER_COLUMNS)
+    return gas_line_savings(joined, discount).select(*LEDGER_COLUMNS, *keep)
 
 
 def gas_savings_by_size(ledger: DataFrame) -> DataFrame:

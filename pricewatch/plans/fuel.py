@@ -146,6 +146,18 @@ def fuel_ledger(spark: SparkSession, base: str) -> DataFrame:
                           price_history(spark, base))
 
 
+def station_price_asof(spark: SparkSession, base: str) -> DataFrame:
+    """List price in force for each fuel purchase's station, fuel and day.
+
+    The same price the daily panel gives for that day, found by merging each
+    station and fuel's own changes with its purchase days, so no dense daily panel
+    is built: the work grows with changes plus purchases, not stations x days.
+    """
+    matched = FU.matched_purchases(statements(spark, base), read_table(spark, base, "station_crosswalk"))
+    return H.price_asof(FU.purchase_keys(matched), price_history(spark, base)).select(
+        "station_id", "fuel", "day", "price")
+
+
 def fuel_monthly_savings(spark: SparkSession, base: str) -> DataFrame:
     """Fuel savings ledger: card purchases against the station's list price."""
     return fuel_ledger(spark, base).select(*FU.LEDGER_COLUMNS)

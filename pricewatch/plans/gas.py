@@ -58,6 +58,26 @@ def gas_monthly_savings(spark: SparkSession, base: str) -> DataFrame:
     return gas_ledger(spark, base)
 
 
+def gas_savings_with_forecast(spark: SparkSession, base: str, discount: float = 0.0) -> DataFrame:
+    """Gas savings ledger priced with projected benchmarks where a week has no quote.
+
+    Each series' weekly prices are projected through the last week with a gas
+    order line, so lines of weeks without quotes (gaps, or months after the feed
+    ends) are priced too. ``benchmark_source`` tells whether a line's benchmark
+    was observed or projected; it is NULL for lines whose brand, size and region
+    have no series at all.
+    """
+    lines = order_lines(spark, base)
+    through = (GA.gas_lines(lines).select(F.max(F.trunc("order_date", "week"))).scalar())
+    weekly = weekly_benchmark(spark, base)
+    projected = (FC.gas_benchmark_forecast(weekly, through) if through is not None
+                 else FC.gas_benchmark_forecast(weekly))
+    bench = projected.select("brand", "model", "region", "week", F.col("price").alias("mean_price"),
+                             F.col("source").alias("benchmark_source"))
+    return GA.gas_ledger(lines, read_table(spark, base, "gas_catalogue"), bench, discount,
+                         keep=["benchmark_source"])
+
+
 def gas_line_savings(spark: SparkSession, base: str, discount: float = 0.0) -> DataFrame:
     """Gas saving rate and amount, with an optional discount off the benchmark."""
     return gas_ledger(spark, base, discount).select("item_id", "saving_rate", "saving_amount")
