@@ -80,10 +80,18 @@ def rows_of_duck(con, sql, columns):
     return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
 
 
+def _fine_key(row):
+    """Rows equal on the rounded key are then ordered by their full values, so two
+    rows that differ only past the sixth digit are paired the same way on both
+    sides."""
+    return (_key(row), [(0, 0.0) if v is None else (1, float(v)) if isinstance(v, (int, float))
+                        else (2, str(v)) for v in row])
+
+
 def assert_same_rows(left, right, rel: float = 1e-7, label: str = ""):
     assert len(left) == len(right), f"{label}: {len(left)} rows against {len(right)}"
-    ls = sorted(left, key=_key)
-    rs = sorted(right, key=_key)
+    ls = sorted(left, key=_fine_key)
+    rs = sorted(right, key=_fine_key)
     bad = [(a, b) for a, b in zip(ls, rs) if not all(_same(x, y, rel) for x, y in zip(a, b))]
     assert not bad, f"{label}: {len(bad)} rows differ, first: {bad[:3]}"
 
