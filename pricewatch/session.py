@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from runtime
 # sizes (broadcast only what turns out small, split skewed partitions), and
-# timestamps carry no zone.
+# timestamps carry no zone. Folders partitioned by day hold hundreds of
+# subfolders; Spark lists them with a distributed job, and capping its parallelism
+# lets each listing task cover several folders instead of scheduling one task per
+# folder.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 
