@@ -90,6 +90,36 @@ def scan_database(spark: SparkSession, url: str, table: str, date_col: str | Non
     return df
 
 
+def header_key(name: str | None) -> str:
+    """Matching key of a column header: trimmed and lower case."""
+    return (name or "").strip().lower()
+
+
+def harmonize_headers(df: DataFrame, columns: Iterable[str],
+                      aliases: dict[str, str] | None = None) -> DataFrame:
+    """Columns renamed to canonical names, in the order of ``columns``.
+
+    A header matches a canonical name, or an alias of it, after trimming and case
+    folding; the first of several headers that map to one name wins (files often
+    repeat a header), unknown headers are dropped and missing names read NULL. The
+    match works on positions, so headers that Spark would find ambiguous (repeated
+    or differing only in case or blanks) are handled too. Only names change: no
+    data moves.
+    """
+    columns = list(columns)
+    lookup = {header_key(k): v for k, v in (aliases or {}).items()}
+    lookup.update({header_key(c): c for c in columns})
+    first: dict[str, int] = {}
+    for i, name in enumerate(df.columns):
+        canon = lookup.get(header_key(name))
+        if canon is not None and canon not in first:
+            first[canon] = i
+    positional = df.toDF(*[f"_h{i}" for i in range(len(df.columns))])
+    return positional.select(*[
+        F.col(f"_h{first[c]}").alias(c) if c in first else F.lit(None).cast("string").alias(c)
+        for c in columns])
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns of ``schema`` in its order and types; missing columns are NULL."""
     cols = []

@@ -358,3 +358,15 @@ def test_splice_prefers_fixed_then_computed(spark):
     got = {r["month"]: r for r in R.splice_monthly_series(fixed, computed).collect()}
     assert (got[D(2021, 1, 1)]["saving"], got[D(2021, 1, 1)]["coverage"], got[D(2021, 1, 1)]["method"]) == (1.0, 0.5, "old method")
     assert (got[D(2021, 9, 1)]["coverage"], got[D(2021, 9, 1)]["method"]) == (None, "current method")
+
+
+def test_harmonize_headers(spark, tmp_path):
+    from pricewatch.sources import files
+    # Made-up statement file: padded and upper-case headers, an alias, a repeated
+    # header (the first one wins) and an unknown column.
+    path = tmp_path / "statement.csv"
+    path.write_text(" Station ;LITROS;amount;Amount ;notes\nS1;12,5;1000;999;x\nS2;3;;7;y\n")
+    raw = files.scan_delimited(spark, str(path), sep=";")
+    out = files.harmonize_headers(raw, ["station", "litres", "amount", "tax_id"], {"litros": "litres"})
+    assert out.columns == ["station", "litres", "amount", "tax_id"]
+    assert sorted(tuple(r) for r in out.collect()) == [("S1", "12,5", "1000", None), ("S2", "3", None, None)]
