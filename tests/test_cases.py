@@ -370,3 +370,15 @@ def test_harmonize_headers(spark, tmp_path):
     out = files.harmonize_headers(raw, ["station", "litres", "amount", "tax_id"], {"litros": "litres"})
     assert out.columns == ["station", "litres", "amount", "tax_id"]
     assert sorted(tuple(r) for r in out.collect()) == [("S1", "12,5", "1000", None), ("S2", "3", None, None)]
+
+
+def test_write_by_period_replaces_only_its_periods(spark, tmp_path):
+    from pricewatch.sources import files
+    target = str(tmp_path / "by_month")
+    first = spark.createDataFrame([(D(2024, 1, 1), 1), (D(2024, 1, 1), 2), (D(2024, 2, 1), 3)],
+                                  "month date, v int")
+    files.write_by_period(first, target, ["month"])
+    rerun = spark.createDataFrame([(D(2024, 2, 1), 30), (D(2024, 2, 1), 31)], "month date, v int")
+    files.write_by_period(rerun, target, ["month"])
+    got = sorted((r["month"], r["v"]) for r in spark.read.parquet(target).collect())
+    assert got == [(D(2024, 1, 1), 1), (D(2024, 1, 1), 2), (D(2024, 2, 1), 30), (D(2024, 2, 1), 31)]
