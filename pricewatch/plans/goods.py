@@ -162,7 +162,8 @@ def assign_report_week(spark: SparkSession, base: str) -> DataFrame:
 
 def spend_by_tender(spark: SparkSession, base: str, excluded: Iterable[str] = ()) -> DataFrame:
     """Framework spend per month and tender, largest first."""
-    return O.spend_by_tender(order_lines(spark, base), excluded)
+    return O.spend_by_tender(order_lines(spark, base), excluded).orderBy(
+        F.col("spend").desc_nulls_last(), "month", F.col("tender_id").asc_nulls_last())
 
 
 def top80_product_flags(spark: SparkSession, base: str) -> DataFrame:
