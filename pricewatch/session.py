@@ -45,9 +45,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``. Where that is unset, as in a
-    local test session, a fresh folder is created and registered as the
-    checkpoint folder.
+    It is the session's ``spark.checkpoint.dir``. Where that is unset, a local
+    session (as in tests) gets a fresh folder registered as the checkpoint folder;
+    any other session must name a shared folder, because executors cannot read
+    what others wrote to their own disks.
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
@@ -55,6 +56,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage "
+                               "(intermediate tables and checkpoints are written there)")
         found = tempfile.mkdtemp(prefix="pricewatch-")
         spark.sparkContext.setCheckpointDir(found)
         spark.conf.set("spark.checkpoint.dir", found)
