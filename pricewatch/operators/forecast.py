@@ -117,11 +117,12 @@ def _forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return forecast_series(pdf)
 
 
-def gas_benchmark_forecast(weekly: DataFrame, through: str | None = None,
+def gas_benchmark_forecast(weekly: DataFrame, through=None,
                            extra_weeks: int = config.FORECAST_EXTRA_WEEKS) -> DataFrame:
     """Observed weekly prices plus projections past each series' last observed week.
 
-    ``through`` defaults to the last week in the data plus ``extra_weeks`` weeks.
+    ``through`` is the last week to project (a date, date text or date column);
+    it defaults to the last week in the data plus ``extra_weeks`` weeks.
     No week appears twice in a series.
     """
     if through is None:

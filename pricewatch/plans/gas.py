@@ -68,10 +68,9 @@ def gas_savings_with_forecast(spark: SparkSession, base: str, discount: float =
     have no series at all.
     """
     lines = order_lines(spark, base)
-    through = (GA.gas_lines(lines).select(F.max(F.trunc("order_date", "week"))).scalar())
-    weekly = weekly_benchmark(spark, base)
-    projected = (FC.gas_benchmark_forecast(weekly, through) if through is not None
-                 else FC.gas_benchmark_forecast(weekly))
+    # The last order week, as a scalar subquery evaluated with the plan.
+    through = GA.gas_lines(lines).select(F.max(F.trunc("order_date", "week"))).scalar()
+    projected = FC.gas_benchmark_forecast(weekly_benchmark(spark, base), through)
     bench = projected.select("brand", "model", "region", "week", F.col("price").alias("mean_price"),
                              F.col("source").alias("benchmark_source"))
     return GA.gas_ledger(lines, read_table(spark, base, "gas_catalogue"), bench, discount,
