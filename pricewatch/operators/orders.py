@@ -123,12 +123,19 @@ def price_in_pesos(lines: DataFrame, rates: DataFrame, keys: DataFrame | None =
             .withColumn("unit_net", F.try_divide(F.col("amount_clp"), F.col("quantity"))))
 
 
-def eligible_order_lines(headers: DataFrame, items: DataFrame, orgs: DataFrame,
+def eligible_order_lines(headers: DataFrame, items: DataFrame, orgs: DataFrame | None,
                          rates: DataFrame, **header_rules) -> DataFrame:
-    """Framework lines of accepted orders, priced in pesos, one row per item."""
+    """Framework lines of accepted orders, priced in pesos, one row per item.
+
+    Without ``orgs`` the buyer and seller names are left out, and so are the two
+    organisation joins: jobs that never show names skip shuffling the lines by
+    buyer and by seller, whose largest values hold a big share of the orders.
+    """
     accepted = eligible_headers(headers, **header_rules)
     lines = build_order_lines(accepted, items, orgs)
-    return price_in_pesos(lines, rates, currency_asof_keys(accepted)).select(*LINE_COLUMNS)
+    columns = LINE_COLUMNS if orgs is not None else [c for c in LINE_COLUMNS
+                                                      if c not in ("buyer", "seller")]
+    return price_in_pesos(lines, rates, currency_asof_keys(accepted)).select(*columns)
 
 
 def exclude_products(lines: DataFrame, ids: Iterable[int] = ()) -> DataFrame:

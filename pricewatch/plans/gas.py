@@ -43,12 +43,13 @@ def gas_weekly_benchmark(spark: SparkSession, base: str) -> DataFrame:
 
 def gas_line_attributes(spark: SparkSession, base: str) -> DataFrame:
     """Gas order lines with their catalogue product's kind, brand, model and region."""
-    return GA.gas_line_attributes(order_lines(spark, base), read_table(spark, base, "gas_catalogue"))
+    return GA.gas_line_attributes(order_lines(spark, base, names=False),
+                                  read_table(spark, base, "gas_catalogue"))
 
 
 def gas_ledger(spark: SparkSession, base: str, discount: float = 0.0,
                lines: DataFrame | None = None) -> DataFrame:
-    lines = order_lines(spark, base) if lines is None else lines
+    lines = order_lines(spark, base, names=False) if lines is None else lines
     return GA.gas_ledger(lines, read_table(spark, base, "gas_catalogue"),
                          weekly_benchmark(spark, base), discount)
 
@@ -67,7 +68,7 @@ def gas_savings_with_forecast(spark: SparkSession, base: str, discount: float =
     was observed or projected; it is NULL for lines whose brand, size and region
     have no series at all.
     """
-    lines = order_lines(spark, base)
+    lines = order_lines(spark, base, names=False)
     # The last order week, as a scalar subquery evaluated with the plan.
     through = GA.gas_lines(lines).select(F.max(F.trunc("order_date", "week"))).scalar()
     projected = FC.gas_benchmark_forecast(weekly_benchmark(spark, base), through)

@@ -114,10 +114,11 @@ def recode_categories(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- orders
 
-def order_lines(spark: SparkSession, base: str) -> DataFrame:
+def order_lines(spark: SparkSession, base: str, names: bool = True) -> DataFrame:
+    """Eligible order lines; ``names`` adds the buyer and seller names."""
     return O.eligible_order_lines(read_table(spark, base, "order_headers"),
                                   read_table(spark, base, "order_items"),
-                                  read_table(spark, base, "organizations"),
+                                  read_table(spark, base, "organizations") if names else None,
                                   read_table(spark, base, "exchange_rates"))
 
 
@@ -129,7 +130,7 @@ def shared_lines(spark: SparkSession, base: str) -> DataFrame:
     needs, is cheaper than repeating the item-header join, and the table survives
     a lost executor.
     """
-    return materialize(order_lines(spark, base), "order-lines")
+    return materialize(order_lines(spark, base, names=False), "order-lines")
 
 
 def eligible_order_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -152,7 +153,7 @@ def convert_currency_asof(spark: SparkSession, base: str) -> DataFrame:
 
 def exclude_products(spark: SparkSession, base: str, ids: Iterable[int] = ()) -> DataFrame:
     """Order lines without the listed service products; unknown products stay."""
-    return O.exclude_products(order_lines(spark, base), ids).select("item_id", "product_id")
+    return O.exclude_products(order_lines(spark, base, names=False), ids).select("item_id", "product_id")
 
 
 def assign_report_week(spark: SparkSession, base: str) -> DataFrame:
@@ -162,7 +163,7 @@ def assign_report_week(spark: SparkSession, base: str) -> DataFrame:
 
 def spend_by_tender(spark: SparkSession, base: str, excluded: Iterable[str] = ()) -> DataFrame:
     """Framework spend per month and tender, largest first."""
-    return O.spend_by_tender(order_lines(spark, base), excluded).orderBy(
+    return O.spend_by_tender(order_lines(spark, base, names=False), excluded).orderBy(
         F.col("spend").desc_nulls_last(), "month", F.col("tender_id").asc_nulls_last())
 
 
