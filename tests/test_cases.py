@@ -382,3 +382,15 @@ def test_write_by_period_replaces_only_its_periods(spark, tmp_path):
     files.write_by_period(rerun, target, ["month"])
     got = sorted((r["month"], r["v"]) for r in spark.read.parquet(target).collect())
     assert got == [(D(2024, 1, 1), 1), (D(2024, 1, 1), 2), (D(2024, 2, 1), 30), (D(2024, 2, 1), 31)]
+
+
+def test_order_lines_without_names_keep_every_line(spark):
+    from pricewatch.plans import goods
+    from oracle import data_dir
+    base = data_dir("sf0.01")
+    named = goods.order_lines(spark, base)
+    plain = goods.order_lines(spark, base, names=False)
+    assert "buyer" in named.columns and "buyer" not in plain.columns
+    cols = plain.columns
+    assert named.select(*cols).exceptAll(plain).count() == 0
+    assert plain.exceptAll(named.select(*cols)).count() == 0
