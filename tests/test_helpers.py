@@ -80,3 +80,40 @@ def test_text_helpers(spark):
     bad = spark.createDataFrame([("RegiÃ³n Metropolitana",), ("Ã‘uble",), ("plain",)], "t string")
     assert [r[0] for r in bad.select(C.repair_misdecoded("t")).collect()] == [
         "Región Metropolitana", "Ñuble", "plain"]
+
+
+def test_sinks_append_evolve_and_snapshot(spark, tmp_path):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+    target = str(tmp_path / "history")
+    schema = StructType([StructField("station_id", StringType()), StructField("price", DoubleType()),
+                         StructField("valid_time", StringType())])
+    first = spark.createDataFrame([("s1", "1200.5")], "station_id string, price string")
+    files.append_table(first, target, schema)
+    second = spark.createDataFrame([("s2", "oops", "10:00:00")], "station_id string, price string, valid_time string")
+    files.append_table(second, target, schema)
+    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    # Text prices are cast (bad text reads NULL) and a missing column reads NULL.
+    assert got == [("s1", 1200.5, None), ("s2", None, "10:00:00")]
+
+    newer = spark.createDataFrame([("s3", 999.0, None, D(2024, 5, 1))],
+                                  "station_id string, price double, valid_time string, loaded_on date")
+    files.append_table(newer, target)
+    evolved = files.evolve_table(spark, target, "loaded_on", "date")
+    loaded = sorted((r["station_id"], r["loaded_on"]) for r in evolved.collect())
+    assert loaded == [("s1", None), ("s2", None), ("s3", D(2024, 5, 1))]
+
+    copy = str(tmp_path / "copy")
+    files.snapshot_table(evolved, copy)
+    assert "valid_time" not in spark.read.parquet(copy).columns
+    assert spark.read.parquet(copy).count() == 3
+
+
+def test_display_numbers_and_month_labels(spark):
+    df = spark.createDataFrame([(1234567.891,), (-0.04,), (0.125,), (None,)], "x double")
+    got = [tuple(r) for r in df.select(C.display_number("x", 1), C.percent_text("x"),
+                                       C.money_millions_text("x")).collect()]
+    assert got[0] == ("1.234.567,9", "123.456.789,1%", "$1,2")
+    assert got[1][0] == "0,0"          # a tiny loss prints without a minus sign
+    assert got[2][1] == "12,5%"
+    assert got[3] == (None, None, None)
+    assert R.month_labels("2023-11-01", "2024-02-01") == ["2023_11", "2023_12", "2024_01", "2024_02"]
