@@ -9,6 +9,11 @@ the same anchor:
 2. What is left are contested passages: equal anchors, different surroundings. Only their
    text is fetched, meets by anchor, and a solver decides window by window.
 
+Text that very many documents share must not meet in one task. Each task first settles
+repeats among its own rows, so that it sends one row of a passage whatever the number of
+copies; and an anchor with very many surroundings is split into its windows, which meet by
+their content instead.
+
 Places are ordered by document id, then by start. Nulls count as the smallest id. Rows
 that share an id are told apart by their text; rows that share both are one document.
 """
@@ -20,15 +25,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.blocks import PrefixHash, blocks, byte_tokens, passages, words
+from pricewatch.llm.blocks import PrefixHash, blocks, byte_tokens, mix, passages, words
 from pricewatch.session import materialize
 
 #: A place packs, from its low bits: windows, distance to the anchor, start, text mark.
 COUNT_BITS, LEAD_BITS, START_BITS, MARK_BITS = 7, 7, 31, 18
 NO_ID = -(1 << 63)
+#: Marks a place that is known to be repeated and only passes through a meeting.
+SETTLED = -(1 << 63)
+#: Anchors with more contested passages than this are split into windows.
+CROWD = 1000
 
 _PASSAGES = "anchor long, passage long, id long, place long"
 _VERDICTS = "id long, place long, anchor long"
@@ -51,6 +62,11 @@ def pack(mark, start, lead, count):
     return (((mark << START_BITS | start) << LEAD_BITS | lead) << COUNT_BITS) | count
 
 
+def _lone_key(ids, place):
+    """A key for rows that need no meeting: it spreads them evenly."""
+    return mix((ids ^ (place * 31)).view(np.uint64)).view(np.int64)
+
+
 def text_mark(text: bytes) -> int:
     return zlib.crc32(text) >> (32 - MARK_BITS)
 
@@ -63,7 +79,17 @@ def _tokens(data: np.ndarray, offsets: np.ndarray, by_word: bool):
     return PrefixHash(byte_tokens(data)).of(start, end), first, start, end
 
 
-def _cut(by_word: bool, window: int, gram: int):
+def _leads(groups: tuple, ids: np.ndarray, place: np.ndarray, across_documents: bool) -> tuple:
+    """For rows sorted by groups, id and place: where groups start, and what repeats."""
+    new = np.ones(len(ids), bool)
+    new[1:] = np.logical_or.reduce([g[1:] != g[:-1] for g in groups])
+    firsts = np.flatnonzero(new)
+    lead = firsts[np.cumsum(new) - 1]
+    repeated = ids != ids[lead]
+    return new, firsts, repeated if across_documents else repeated | (place != place[lead])
+
+
+def _cut(by_word: bool, window: int, gram: int, across_documents: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -77,7 +103,13 @@ def _cut(by_word: bool, window: int, gram: int):
                 place = pack(marks[owner], start - first[owner], lead, count)
                 found.append((anchor.view(np.int64), passage.view(np.int64), ids[row + owner], place))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                columns = [np.concatenate(c) for c in zip(*found)]
+                order = np.lexsort(columns[::-1])
+                anchor, passage, own, place = (c[order] for c in columns)
+                _, _, repeated = _leads((anchor, passage), own, place, across_documents)
+                anchor[repeated] = _lone_key(own[repeated], place[repeated])
+                place[repeated] |= SETTLED
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, passage, own, place)],
                                                  ["anchor", "passage", "id", "place"])
     return cut
 
@@ -97,46 +129,59 @@ def _judge(across_documents: bool):
             sent = np.concatenate([sent, np.zeros(batch.num_rows, bool)])
             anchor, passage, ids, place = rows
             new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-            new_passage = new_anchor | np.concatenate([[True], passage[1:] != passage[:-1]])
-            firsts = np.flatnonzero(new_passage)
-            lead = firsts[np.cumsum(new_passage) - 1]
-            repeated = ids != ids[lead]
-            if not across_documents:
-                repeated |= place != place[lead]
+            new_passage, firsts, repeated = _leads((anchor, passage), ids, place, across_documents)
+            repeated |= place < 0
             group = np.cumsum(new_anchor) - 1
             contested = np.add.reduceat(new_passage.astype(np.int64), np.flatnonzero(new_anchor)) > 1
             contested[0] |= many and bool(held.shape[1]) and anchor[0] == held[0, 0]
             out = (repeated | contested[group]) & ~sent
             keep = (np.arange(len(anchor)) >= firsts[-1]) & ~repeated
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[out]), pa.array(place[out]), pa.array(anchor[out], mask=repeated[out])],
+                [pa.array(ids[out]), pa.array(place[out] & ~SETTLED), pa.array(anchor[out], mask=repeated[out])],
                 ["id", "place", "anchor"])
             held, sent, many = rows[:, keep], (sent | out)[keep], bool(contested[-1])
     return judge
 
 
-def _pieces(by_word: bool, window: int):
-    """The text of each contested passage; columns: id, text, places, anchors."""
+def _split(passage: tuple, window: int, by_word: bool, across_documents: bool, seen: dict) -> Iterator[tuple]:
+    """The windows of a crowded passage, keyed by content; ``seen`` has those of earlier rows."""
+    _, own, place, piece = passage
+    mark, start, lead, count = unpack(place)
+    tokens = piece.split() if by_word else piece
+    for k in range(count):
+        text = b" ".join(tokens[k:k + window]) if by_word else tokens[k:k + window]
+        at = pack(mark, start + k, lead - k, 1)
+        first = seen.setdefault(text, (own, at))
+        if first[0] != own or (not across_documents and first[1] != at):
+            yield (own ^ (at * 31)) & ((1 << 62) - 1), own, at | SETTLED, None
+        else:
+            yield xxhash.xxh64_intdigest(text) - (1 << 63), own, at, text
+
+
+def _pieces(by_word: bool, window: int, across_documents: bool):
+    """The text of each contested passage; columns: id, text, found (place, anchor, crowded)."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            places, anchors = batch.column(2), batch.column(3)
-            out = []
+            found, out, seen = batch.column(2), [], {}
             for row, end, data, offsets in blocks(texts):
                 _, first, begins, ends = _tokens(data, offsets, True) if by_word else (None, offsets, None, None)
                 raw = data.tobytes()
                 for i in range(row, end):
                     a, b = offsets[i - row], offsets[i - row + 1]
-                    at = places[i].values.to_numpy()
+                    at, named, crowded = (c.to_numpy(zero_copy_only=False) for c in found[i].values.flatten())
+                    order = np.argsort(at)
+                    at, named, crowded = at[order], named[order], crowded[order]
                     mark, start, _, count = unpack(at)
                     own = np.flatnonzero(mark == text_mark(raw[a:b]))
                     start = start[own] + first[i - row]
                     stop = start + count[own] + window - 1
                     if by_word:
                         start, stop = begins[start], ends[stop - 1]
-                    named = anchors[i].values
-                    out += [(named[k].as_py(), ids[i], p, raw[s:e])
-                            for k, p, s, e in zip(own.tolist(), at[own].tolist(), start.tolist(), stop.tolist())]
+                    for anchor, place, s, e, many in zip(named[own].tolist(), at[own].tolist(), start.tolist(),
+                                                         stop.tolist(), crowded[own].tolist()):
+                        row_out = (anchor, ids[i], place, raw[s:e])
+                        out += _split(row_out, window, by_word, across_documents, seen) if many else [row_out]
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
@@ -147,12 +192,17 @@ def _pieces(by_word: bool, window: int):
 def _settle(solve: Solver):
     """Apply the solver to whole anchors, as many at a time as a batch brings."""
     def run(rows: pa.Table) -> pa.RecordBatch:
-        anchor, ids, place = (rows.column(k).to_numpy() for k in range(3))
-        row, first, count = solve(anchor, ids, place, rows.column(3).to_pylist())
-        mark, start, _, _ = unpack(place[row])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids[row]), pa.array(pack(mark, start + first, 0, count)), pa.nulls(len(row), pa.int64())],
-            ["id", "place", "anchor"])
+        done = pc.less(rows.column(2), 0)
+        settled, rows = rows.filter(done), rows.filter(pc.invert(done))
+        ids, place = settled.column(1).to_numpy(), settled.column(2).to_numpy() & ~SETTLED
+        if rows.num_rows:
+            anchor, own, at = (rows.column(k).to_numpy() for k in range(3))
+            row, first, count = solve(anchor, own, at, rows.column(3).to_pylist())
+            mark, start, _, _ = unpack(at[row])
+            ids = np.concatenate([ids, own[row]])
+            place = np.concatenate([place, pack(mark, start + first, 0, count)])
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place), pa.nulls(len(ids), pa.int64())],
+                                          ["id", "place", "anchor"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -180,15 +230,17 @@ def repeated_windows(docs: DataFrame, window: int, gram: int, solve: Solver,
     a smaller id count as earlier. ``places`` is null where nothing repeats.
     """
     verdicts = materialize(
-        docs.mapInArrow(_cut(by_word, window, gram), _PASSAGES)
+        docs.mapInArrow(_cut(by_word, window, gram, across_documents), _PASSAGES)
         .repartition("anchor").sortWithinPartitions("anchor", "passage", "id", "place")
         .mapInArrow(_judge(across_documents), _VERDICTS), "repeat-verdicts")
     texts = docs.repartition("id")
-    contested = (verdicts.where("anchor is not null").groupBy("id")
-                 .agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
-                 .select("id", F.col("found.place").alias("places"), F.col("found.anchor").alias("anchors")))
-    settled = (texts.join(contested, "id").select("id", "text", "places", "anchors")
-               .mapInArrow(_pieces(by_word, window), _PIECES)
+    contested = verdicts.where("anchor is not null")
+    crowds = contested.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor", F.lit(True).alias("many"))
+    contested = (contested.join(crowds, "anchor", "left").groupBy("id")
+                 .agg(F.collect_list(F.struct("place", "anchor", F.coalesce("many", F.lit(False)).alias("crowded")))
+                      .alias("found")))
+    settled = (texts.join(contested, "id").select("id", "text", "found").sortWithinPartitions("id")
+               .mapInArrow(_pieces(by_word, window, across_documents), _PIECES)
                .repartition("anchor").sortWithinPartitions("anchor", "id", "place")
                .mapInArrow(_settle(solve), _VERDICTS))
     places = (verdicts.where("anchor is null").unionByName(settled)

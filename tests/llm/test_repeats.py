@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from pricewatch.llm import repeats
 from pricewatch.llm.substring_dedup import SuffixAutomaton, remove_repeated_passages, repeated_passages_removed
 from pricewatch.llm.suffix_dedup import SuffixOrder, remove_repeated_bytes, repeated_bytes_removed
 
@@ -51,7 +52,9 @@ def rows():
     return list(enumerate(made_up_texts()))
 
 
-def test_bytes_match_a_dictionary_of_all_strings(spark, rows):
+@pytest.mark.parametrize("crowd", [1000, 2])
+def test_bytes_match_a_dictionary_of_all_strings(spark, rows, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     df = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, kept string")
     got = {r.doc_id: r for r in remove_repeated_bytes(df.repartition(5)).collect()}
     raw = [(i, (t or "").encode()) for i, t in rows]
@@ -62,7 +65,9 @@ def test_bytes_match_a_dictionary_of_all_strings(spark, rows):
         assert len(got[i].spans) == sum(k - 1 not in gone for k in gone)
 
 
-def test_words_match_a_dictionary_of_all_runs(spark, rows):
+@pytest.mark.parametrize("crowd", [1000, 2])
+def test_words_match_a_dictionary_of_all_runs(spark, rows, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in remove_repeated_passages(df.repartition(5)).collect()}
     raw = [(i, (t or "").encode().split()) for i, t in rows]
@@ -94,9 +99,8 @@ def test_repeated_rows_and_null_ids(spark):
                                "doc_id long, text string")
     got = sorted((r.doc_id or 0, len(r.spans)) for r in remove_repeated_passages(df).collect())
     assert got == [(0, 0), (1, 1), (1, 1), (1, 1), (2, 1)]
-    df = df.where("doc_id = 1")
-    assert sorted(len(r.spans) for r in remove_repeated_bytes(df).collect()) == [0, 0, 1] or \
-        sorted(len(r.spans) for r in remove_repeated_bytes(df).collect()) == [0, 1, 1]
+    df = df.where("doc_id = 1")  # its two texts have most bytes in common: the later one goes
+    assert {len(r.spans) for r in remove_repeated_bytes(df).collect()} == {0, 1}
     assert remove_repeated_bytes(df.limit(0)).count() == 0
     assert remove_repeated_passages(df.limit(0)).count() == 0
 
