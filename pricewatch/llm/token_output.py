@@ -9,8 +9,11 @@ remaining symbols. With these lengths any range of ids decodes without the rest
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from collections import ChainMap
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,12 @@ from pricewatch.llm.running import running_total
 from pricewatch.session import fresh_path, read_table
 
 SHARD_IDS = 1 << 20
-ROUNDS, ROUND_RULES, LEAST_COUNT = 8, 2048, 16
+ROUNDS, ROUND_RULES, LEAST_COUNT = 4, 4096, 16
 #: Distinct words whose ids a task remembers at most.
-CACHE = 200_000
+CACHE = 500_000
 
+#: A mark between a letter and a blank is a token of its own: apart, words repeat more often.
+_MARK = re.compile(r"(?<=[a-z])([.,])(?= )")
 _SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                     ("lengths", pa.list_(pa.int64())), ("rules", pa.list_(pa.int32())),
                     ("expansions", pa.list_(pa.int32())), ("symbols", pa.binary())])
@@ -35,26 +40,33 @@ SHARD_SCHEMA = ("part int, shard int, doc_ids array<long>, lengths array<long>,
 
 
 class WordEncoder:
-    """Encode texts word by word, remembering words: same ids, as white space separates tokens."""
+    """Encode texts word by word, remembering words.
+
+    For tokenizers that ignore case and drop white space, the ids equal those of whole texts.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known, self.starts, self.sizes, self.pool = {}, [], [], []
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        chunks = text.replace("\n", " ").split(" ")
-        if new := list(set(chunks) - self.known.keys()):
-            if len(self.known) + len(new) > CACHE:
-                self._clear()
-                new = list(set(chunks))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = found.ids
-        known = self.known
-        return np.array([i for chunk in chunks for i in known[chunk]], np.uint32)
+        text = text.lower() if text.isascii() else text
+        chunks, known = _MARK.sub(r" \1", text.replace("\n", " ")).split(" "), self.known
+        if new := [word for word in set(chunks) if word not in known]:
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            fresh = {word: np.array(f.ids, np.uint32).tobytes() for word, f in zip(new, found)}
+            if len(known) + len(fresh) <= CACHE:
+                known.update(fresh)
+            else:  # what came first is what comes often
+                known = ChainMap(fresh, known)
+        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32)
+
+
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words are remembered between them."""
+    return WordEncoder(path)
 
 
 def compress(ids: np.ndarray, first: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +136,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id
     each other by text; an empty table gives a table without shards.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         first = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
         names, held = [], []
 
