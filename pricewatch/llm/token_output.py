@@ -26,9 +26,11 @@ from pricewatch.llm.running import running_total
 from pricewatch.session import fresh_path, read_table
 
 SHARD_IDS = 1 << 20
-ROUNDS, ROUND_RULES, LEAST_COUNT = 4, 4096, 16
+ROUNDS, ROUND_RULES, LEAST_COUNT = 3, 4096, 16
+#: A character that tokenizers keep apart from others between blanks.
+DIVIDER = "\x01"
 #: Distinct words whose ids a task remembers at most.
-CACHE = 500_000
+CACHE = 1_000_000
 
 #: A mark between a letter and a blank is a token of its own: apart, words repeat more often.
 _MARK = re.compile(r"(?<=[a-z])([.,])(?= )")
@@ -49,13 +51,23 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.divider = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Long lines of words with dividers encode faster than single words."""
+        if len(self.divider) != 1 or any(DIVIDER in word for word in words):
+            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return [np.array(f.ids, np.uint32).tobytes() for f in found]
+        line = f" {DIVIDER} ".join(["", *words, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
+        cuts, raw = (4 * np.flatnonzero(ids == self.divider[0])).tolist(), ids.tobytes()
+        return [raw[a + 4:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
     def encode(self, text: str) -> np.ndarray:
         text = text.lower() if text.isascii() else text
         chunks, known = _MARK.sub(r" \1", text.replace("\n", " ")).split(" "), self.known
         if new := [word for word in set(chunks) if word not in known]:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {word: np.array(f.ids, np.uint32).tobytes() for word, f in zip(new, found)}
+            fresh = dict(zip(new, self._ids(new), strict=True))
             if len(known) + len(fresh) <= CACHE:
                 known.update(fresh)
             else:  # what came first is what comes often
@@ -85,13 +97,22 @@ def compress(ids: np.ndarray, first: int, rounds: int = ROUNDS) -> tuple[np.ndar
         if not len(often):
             break
         chosen = np.sort(common[often[np.argsort(-count[often], kind="stable")[:ROUND_RULES]]])
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = np.flatnonzero(chosen[at] == pairs)
+        slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
+        likely = np.zeros(1 << 18, bool)  # most pairs fail this before the search
+        likely[slot(chosen)] = True
+        hit = np.flatnonzero(likely[slot(pairs)])
+        at = np.minimum(np.searchsorted(chosen, pairs[hit]), len(chosen) - 1)
+        same = chosen[at] == pairs[hit]
+        hit, at = hit[same], at[same]
         run = np.concatenate([[True], np.diff(hit) > 1])
-        hit = hit[(hit - np.maximum.accumulate(np.where(run, hit, 0))) % 2 == 0]
-        used, number = np.unique(at[hit], return_inverse=True)
+        even = (hit - np.maximum.accumulate(np.where(run, hit, 0))) % 2 == 0
+        hit = hit[even]
+        number = np.cumsum(present := np.bincount(at[even], minlength=len(chosen)) > 0)[at[even]] - 1
+        used = np.flatnonzero(present)
         symbols[hit] = number.astype(np.uint64) + np.uint64(first + sum(map(len, rules)))
-        symbols = np.delete(symbols, hit + 1)
+        keep = np.ones(len(symbols), bool)
+        keep[hit + 1] = False
+        symbols = symbols[keep]
         rules.append(np.column_stack([chosen[used] >> np.uint64(32), chosen[used] & np.uint64(0xFFFFFFFF)]))
     return symbols.astype(np.uint32), np.concatenate([np.zeros((0, 2), np.uint64), *rules]).astype(np.int32)
 
@@ -177,12 +198,14 @@ def token_digests(shards: DataFrame, tokenizer: str) -> DataFrame:
                 count = len(size)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(count, part.as_py(), np.int32)), pa.array(np.full(count, number.as_py(), np.int32)),
-                     pa.array(np.arange(count, dtype=np.int32)), names.values, pa.array(size), pa.array(sums, pa.int64())],
-                    ["part", "shard", "row", "doc_id", "n_tokens", "ids_crc32"])
-
-    found = shards.mapInArrow(decode, "part int, shard int, row int, doc_id long, n_tokens long, ids_crc32 long")
-    return running_total(found, ["part", "shard", "row"], "n_tokens", "start") \
-        .select("doc_id", "start", "n_tokens", "ids_crc32")
+                     names.values, pa.array(ends - size), pa.array(size), pa.array(sums, pa.int64())],
+                    ["part", "shard", "doc_id", "own", "n_tokens", "ids_crc32"])
+
+    found = shards.mapInArrow(decode, "part int, shard int, doc_id long, own long, n_tokens long, ids_crc32 long")
+    total = F.aggregate("lengths", F.lit(0).cast("long"), lambda n, size: n + size)
+    starts = running_total(shards.select("part", "shard", total.alias("ids")), ["part", "shard"], "ids", "start")
+    return found.join(starts, ["part", "shard"]) \
+        .select("doc_id", (F.col("start") + F.col("own")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:

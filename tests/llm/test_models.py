@@ -124,7 +124,7 @@ def test_grammar_round_trip():
         shard = {"symbols": symbols.tobytes(), "rules": rules.ravel(), "expansions": expansion_lengths(rules, 100)}
         for a, b in ((0, len(ids)), (len(ids) // 3, len(ids) // 2), (len(ids) // 2, len(ids) // 2 + 1)):
             assert (read_range(shard, a, min(b, len(ids)), 100) == ids[a:b]).all()
-    assert len(symbols) < 200
+    assert len(symbols) < len(ids) / 6
 
 
 def check_tokens(rows, texts):
