@@ -111,7 +111,9 @@ def event_timestamp(date_col, time_col) -> Column:
     """Date at a 'HH:mm:ss' time of day, midnight when the time is NULL."""
     text = F.concat_ws(" ", F.date_format(col_of(date_col), "yyyy-MM-dd"),
                        F.coalesce(col_of(time_col), F.lit(config.MIDNIGHT)))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    # Straight to a timestamp without zone: by way of the session's zone, midnights that a
+    # clock change skips would move.
+    return text.try_cast("timestamp_ntz")
 
 
 def time_or_midnight(c) -> Column:

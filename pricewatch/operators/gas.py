@@ -126,8 +126,9 @@ def gas_ledger(lines: DataFrame, catalogue: DataFrame, benchmark: DataFrame,
     priced_lines = (gas_lines(lines).join(products, "product_id", "inner")
                     .withColumn("week", C.monday("order_date"))
                     .withColumn("rkey", region_key("region")))
-    bench = benchmark.select("brand", "model", region_key("region").alias("rkey"), "week",
-                             F.col("mean_price").alias("benchmark"), *keep)
+    # Spellings of one region are one market: without this they would repeat the line.
+    bench = (benchmark.groupBy("brand", "model", region_key("region").alias("rkey"), "week")
+             .agg(F.avg("mean_price").alias("benchmark"), *(F.min(c).alias(c) for c in keep)))
     joined = priced_lines.join(bench, ["brand", "model", "rkey", "week"], "left")
     return gas_line_savings(joined, discount).select(*LEDGER_COLUMNS, *keep)
 
@@ -146,6 +147,13 @@ def gas_savings_by_size(ledger: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
+def _join_groups(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """Inner join on group columns in which null is a group of its own."""
+    right = right.withColumnsRenamed({c: f"_{c}" for c in by})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    return left.join(right, same, "inner").drop(*(f"_{c}" for c in by))
+
+
 def price_box_stats(quotes: DataFrame, by=("region", "model"), value: str = "price") -> DataFrame:
     """Quartiles (exact, linear interpolation), 1.5 x IQR whiskers and outlier count.
 
@@ -156,20 +164,20 @@ def price_box_stats(quotes: DataFrame, by=("region", "model"), value: str = "pri
     by = list(by)
     counted = quotes.groupBy(*by, value).agg(F.count(F.lit(1)).alias("freq"))
     sizes = counted.groupBy(*by).agg(F.sum("freq").alias("n"))
-    q = exact_quantiles(counted, by, value, "freq", [0.25, 0.5, 0.75]).join(sizes, by, "inner")
+    q = _join_groups(exact_quantiles(counted, by, value, "freq", [0.25, 0.5, 0.75]), sizes, by)
     q = (q.select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                   F.col("q")[2].alias("q3"))
          .withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("lo_fence", F.col("q1") - F.lit(1.5) * F.col("iqr"))
          .withColumn("hi_fence", F.col("q3") + F.lit(1.5) * F.col("iqr")))
     v = F.col(value)
-    whiskers = (counted.join(q, by, "inner")
+    whiskers = (_join_groups(counted, q, by)
                 .groupBy(*by)
                 .agg(F.min(F.when(v >= F.col("lo_fence"), v)).cast("double").alias("lower_whisker"),
                      F.max(F.when(v <= F.col("hi_fence"), v)).cast("double").alias("upper_whisker"),
                      F.sum(F.when((v < F.col("lo_fence")) | (v > F.col("hi_fence")), F.col("freq"))
                            .otherwise(0)).alias("outliers")))
-    return (q.join(whiskers, by, "inner")
+    return (_join_groups(q, whiskers, by)
             .select(*by, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
                     "lower_whisker", "upper_whisker", F.col("outliers").cast("bigint").alias("outliers")))
 

@@ -19,8 +19,10 @@ FEED_SCHEMA = (
     "codigo string, distribuidor struct<marca:string>, "
     "ubicacion struct<latitud:string, longitud:string, direccion:string, codigo_comuna:string, "
     "nombre_comuna:string, codigo_region:string, nombre_region:string>, "
-    "precios map<string, struct<precio:string, fecha_actualizacion:string, hora_actualizacion:string>>"
+    "precios map<string, string>"
 )
+# Each fuel's entry is parsed on its own, so a malformed one does not lose the others.
+FEED_PRICE_SCHEMA = "precio string, fecha_actualizacion string, hora_actualizacion string"
 # The older feed: a 'data' envelope, one timestamp per station, prices keyed by fuel name.
 LEGACY_FEED_SCHEMA = (
     "data array<struct<id:string, fecha_hora_actualizacion:string, distribuidor:struct<nombre:string>, "
@@ -41,11 +43,15 @@ def parsed_feed(snapshots: DataFrame, body: str = "body") -> DataFrame:
     return snapshots.withColumn("doc", F.from_json(F.col(body), FEED_SCHEMA))
 
 
+def _price_entry(key: str):
+    return F.from_json(F.try_element_at(F.col("doc.precios"), F.lit(key)), FEED_PRICE_SCHEMA)
+
+
 def fuel_entries(fuels=config.STATION_FEED_FUELS):
     """Array of (fuel, price, valid_from, valid_time) for the listed fuel keys."""
     out = []
     for key in fuels:
-        entry = F.try_element_at(F.col("doc.precios"), F.lit(key))
+        entry = _price_entry(key)
         out.append(F.struct(
             F.lit(key).alias("fuel"),
             F.trim(entry["precio"]).try_cast("double").alias("price"),
@@ -74,7 +80,7 @@ def station_price_columns(snapshots: DataFrame, fuels=config.STATION_FEED_FUELS)
     """Wide form: one row per snapshot with one price column per fuel key."""
     doc = parsed_feed(snapshots)
     return doc.select("snapshot_id", *[
-        F.trim(F.try_element_at(F.col("doc.precios"), F.lit(k))["precio"]).try_cast("double").alias(k)
+        F.trim(_price_entry(k)["precio"]).try_cast("double").alias(k)
         for k in fuels])
 
 

@@ -10,27 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from runtime
 # sizes (broadcast only what turns out small, split skewed partitions), and
-# timestamps carry no zone. Folders partitioned by day hold hundreds of
-# subfolders; Spark lists them with a distributed job, and capping its parallelism
-# lets each listing task cover several folders instead of scheduling one task per
-# folder.
+# timestamps carry no zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create or get a session with the recommended settings."""
+    """Create or get a session with the recommended settings.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = SparkSession.builder.master(master).appName("pricewatch")
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
