@@ -94,11 +94,8 @@ def gas_lines(lines: DataFrame, agreement: int = config.GAS_AGREEMENT_ID) -> Dat
 
 
 def gas_line_attributes(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Gas order lines with their catalogue product's kind, brand, model and region.
-
-    The catalogue is a fixed, small table and is broadcast.
-    """
-    products = F.broadcast(catalogue_products(catalogue))
+    """Gas order lines with their catalogue product's kind, brand, model and region."""
+    products = catalogue_products(catalogue)
     return (gas_lines(lines).join(products, "product_id", "left")
             .select("item_id", "product_id", gas_kind("type_id").alias("kind"), "brand", "model",
                     "region"))
@@ -122,7 +119,7 @@ def gas_ledger(lines: DataFrame, catalogue: DataFrame, benchmark: DataFrame,
     (such as where a projected price came from).
     """
     keep = list(keep)
-    products = F.broadcast(catalogue_products(catalogue).filter(F.col("type_id") == 1))
+    products = catalogue_products(catalogue).filter(F.col("type_id") == 1)
     priced_lines = (gas_lines(lines).join(products, "product_id", "inner")
                     .withColumn("week", C.monday("order_date"))
                     .withColumn("rkey", region_key("region")))

@@ -23,7 +23,7 @@ def trailing_product_spend(lines: DataFrame, months: int = config.PARETO_MONTHS)
     per agreement, product and month (and whether they fall on the 1st), then each
     sum is spread to the at most ``months + 1`` periods it belongs to.
     """
-    periods = F.broadcast(lines.select(C.month_start("order_date").alias("period")).distinct())
+    periods = lines.select(C.month_start("order_date").alias("period")).distinct()
     base = (lines.filter(F.col("agreement_id").isNotNull() & F.col("product_id").isNotNull())
             .groupBy("agreement_id", "product_id",
                      C.month_start("order_date").alias("m"),

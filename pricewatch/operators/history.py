@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewatch import config
 from pricewatch.functions import columns as C
+from pricewatch.session import materialize
 
 FEED_SCHEMA = (
     "codigo string, distribuidor struct<marca:string>, "
@@ -346,13 +347,14 @@ def normalize_price_dump(dump: DataFrame, load_date, fuels=config.STATION_FEED_F
 
 
 def rebuild_history(untimed: DataFrame, timed: DataFrame, load_date,
-                    fuels=config.STATION_FEED_FUELS) -> DataFrame:
-    """Full rebuild of the price history from yearly dumps.
+                    fuels=config.STATION_FEED_FUELS, feed: DataFrame | None = None) -> DataFrame:
+    """Full rebuild of the price history from yearly dumps and the daily station feed.
 
     Years without a time of day keep each day's highest price per station and
     fuel. The timed year is then merged like a daily load: changes already loaded
     are dropped, changes of new keys are added, and known keys only take changes
-    after their latest one.
+    after their latest one. The rows of ``feed`` (flattened station snapshots) follow
+    in load order, as the daily job appends them.
     """
     base = normalize_price_dump(untimed, load_date, fuels)
     daily = (daily_max_price(base.withColumn("valid_time", F.lit(None).cast("string")))
@@ -361,4 +363,8 @@ def rebuild_history(untimed: DataFrame, timed: DataFrame, load_date,
     staged = drop_already_loaded(staged_changes(normalize_price_dump(timed, load_date, fuels)), daily)
     appended = (new_station_rows(staged, daily).unionByName(rows_after_high_water(staged, daily))
                 .distinct().withColumn("seen_on", F.lit(load_date).cast("date")))
-    return daily.select(*HISTORY_COLUMNS).unionByName(appended.select(*HISTORY_COLUMNS))
+    dumps = daily.select(*HISTORY_COLUMNS).unionByName(appended.select(*HISTORY_COLUMNS))
+    if feed is None:
+        return dumps
+    dumps = materialize(dumps, "history-dumps")
+    return dumps.unionByName(appendable_changes(feed, dumps))

@@ -108,13 +108,12 @@ def price_in_pesos(lines: DataFrame, rates: DataFrame, keys: DataFrame | None =
     """Line amount in pesos at the as-of rate, and the net unit price.
 
     ``keys`` are the (currency, order_date) pairs to resolve; pass them from the
-    headers so the lines are not computed twice. The key set (currency x day) is
-    bounded by the calendar, so the resolved rates are broadcast.
+    headers so the lines are not computed twice.
     """
     if keys is None:
         keys = (lines.filter(F.col("currency") != config.LOCAL_CURRENCY)
                 .select("currency", "order_date").distinct())
-    resolved = F.broadcast(resolve_rates_asof(keys, rates))
+    resolved = resolve_rates_asof(keys, rates)
     joined = lines.join(resolved, ["currency", "order_date"], "left")
     amount = F.when(F.col("currency") == config.LOCAL_CURRENCY,
                     F.col("total_amount").cast("double")) \
@@ -124,18 +123,19 @@ def price_in_pesos(lines: DataFrame, rates: DataFrame, keys: DataFrame | None =
 
 
 def eligible_order_lines(headers: DataFrame, items: DataFrame, orgs: DataFrame | None,
-                         rates: DataFrame, **header_rules) -> DataFrame:
+                         rates: DataFrame, carry: Iterable[str] = (), **header_rules) -> DataFrame:
     """Framework lines of accepted orders, priced in pesos, one row per item.
 
     Without ``orgs`` the buyer and seller names are left out, and so are the two
     organisation joins: jobs that never show names skip shuffling the lines by
     buyer and by seller, whose largest values hold a big share of the orders.
+    ``carry`` names further columns of the joined lines to keep (``description``).
     """
     accepted = eligible_headers(headers, **header_rules)
     lines = build_order_lines(accepted, items, orgs)
     columns = LINE_COLUMNS if orgs is not None else [c for c in LINE_COLUMNS
                                                       if c not in ("buyer", "seller")]
-    return price_in_pesos(lines, rates, currency_asof_keys(accepted)).select(*columns)
+    return price_in_pesos(lines, rates, currency_asof_keys(accepted)).select(*columns, *carry)
 
 
 def exclude_products(lines: DataFrame, ids: Iterable[int] = ()) -> DataFrame:
@@ -157,7 +157,7 @@ def filter_regional_scope(lines: DataFrame, rules: DataFrame,
     name = F.upper(F.col(name_col))
     r = rules.select("tender_id", F.upper("must_contain").alias("must_contain"),
                      F.upper("must_lack").alias("must_lack"))
-    joined = lines.join(F.broadcast(r), "tender_id", "inner")
+    joined = lines.join(r, "tender_id", "inner")
     keep = ((F.col("must_contain").isNull() | F.coalesce(name.contains(F.col("must_contain")), F.lit(False)))
             & (F.col("must_lack").isNull() | ~F.coalesce(name.contains(F.col("must_lack")), F.lit(True))))
     return joined.filter(keep).drop("must_contain", "must_lack")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewatch import config
 from pricewatch.functions import columns as C
+from pricewatch.session import materialize
 
 QUOTE_COLUMNS = [
     "product_code", "store_id", "category", "captured_at", "store_name", "product_url",
@@ -126,55 +127,67 @@ def quarantine_outliers(quotes: DataFrame, lo: float = config.OUTLIER_LIMITS[0],
         F.col("s.review").alias("review"))
 
 
-def _capture_winners_scored(scanned: DataFrame, blocked: Iterable[str], keep: str,
-                            limits: tuple[float, float]):
-    """Shared steps of the cleaning: distinct rows with their copy count, their
-    capture rank, and the valid winners scored against their product-week mean."""
-    cols = [c for c in scanned.columns if c != "report_date"] + ["report_date"]
+def ranked_captures(scanned: DataFrame, keep: str = "first") -> DataFrame:
+    """Distinct rows with their copy count and their rank among repeat captures."""
+    cols = scanned.columns
     distinct = scanned.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     tie_break = [F.col(c).asc_nulls_last() for c in cols if c not in CAPTURE_KEY + ["captured_at", "price"]]
     w = Window.partitionBy(*CAPTURE_KEY).orderBy(*capture_order(keep), *tie_break)
-    ranked = distinct.withColumn("capture_rank", F.row_number().over(w))
-    valid = ranked.filter((F.col("capture_rank") == 1) & valid_quote(blocked))
+    return distinct.withColumn("capture_rank", F.row_number().over(w))
+
+
+def score_captures(valid: DataFrame, limits: tuple[float, float] = config.OUTLIER_LIMITS,
+                   bundles: Iterable[int] = (), accessories: DataFrame | None = None) -> DataFrame:
+    """Valid captures with their deviation from the product-week mean and their stage,
+    'kept' or 'outliers'; prices of bundles and of accessories are added up before."""
+    valid = sum_bundle_prices(valid, bundles)
+    if accessories is not None:
+        valid = add_accessory_prices(valid, accessories)
     stats = outlier_stats(valid, limits[0], limits[1]).alias("s")
     v = valid.alias("v")
-    scored = (v.join(stats, null_safe_on(v, stats, PRODUCT_WEEK), "inner")
-              .select("v.*", F.col("s.mean_price").alias("mean_price"),
-                      F.col("s.review").alias("review"))
-              .withColumn("deviation",
-                          F.lit(100.0) * (F.col("price") / F.col("mean_price") - F.lit(1.0)))
-              .withColumn("stage", F.when(F.col("review"), "outliers").otherwise("kept")))
-    return cols, ranked, scored
+    return (v.join(stats, null_safe_on(v, stats, PRODUCT_WEEK), "inner")
+            .select("v.*", F.col("s.mean_price").alias("mean_price"),
+                    F.when(F.col("s.review"), "outliers").otherwise("kept").alias("stage"))
+            .withColumn("deviation",
+                        F.lit(100.0) * (F.col("price") / F.col("mean_price") - F.lit(1.0))))
 
 
 def tag_cleaning_stages(scanned: DataFrame, blocked: Iterable[str] = (),
                         keep: str = "first",
-                        limits: tuple[float, float] = config.OUTLIER_LIMITS) -> DataFrame:
+                        limits: tuple[float, float] = config.OUTLIER_LIMITS,
+                        bundles: Iterable[int] = (), accessories: DataFrame | None = None) -> DataFrame:
     """Each distinct quote row with the cleaning stage that removes it, or 'kept'.
 
     ``copies`` is how many input rows the distinct row stands for; all but one of
     them are exact duplicates. Stages run in order: duplicates, repeat captures,
-    invalid quotes, outlier products.
+    invalid quotes, outlier products. The ranked captures are written once, so that
+    the product means and everything read from the result share one pass over the quotes.
+    ``bundles`` and ``accessories`` are those of ``sum_bundle_prices`` and
+    ``add_accessory_prices``.
     """
-    cols, ranked, scored = _capture_winners_scored(scanned, blocked, keep, limits)
+    ranked = materialize(ranked_captures(scanned, keep), "ranked-quotes")
+    scored = score_captures(ranked.filter((F.col("capture_rank") == 1) & valid_quote(blocked)),
+                            limits, bundles, accessories)
     removed_early = (ranked
                      .withColumn("stage", F.when(F.col("capture_rank") > 1, "repeat_captures")
                                  .when(~valid_quote(blocked), "invalid"))
                      .filter(F.col("stage").isNotNull())
                      .withColumn("mean_price", F.lit(None).cast("double"))
                      .withColumn("deviation", F.lit(None).cast("double")))
-    keep_cols = cols + ["copies", "stage", "mean_price", "deviation"]
+    keep_cols = scanned.columns + ["copies", "stage", "mean_price", "deviation"]
     return scored.select(*keep_cols).unionByName(removed_early.select(*keep_cols))
 
 
 def clean_quotes(scanned: DataFrame, blocked: Iterable[str] = (), keep: str = "first",
-                 limits: tuple[float, float] = config.OUTLIER_LIMITS) -> DataFrame:
+                 limits: tuple[float, float] = config.OUTLIER_LIMITS,
+                 bundles: Iterable[int] = (), accessories: DataFrame | None = None) -> DataFrame:
     """The quotes that survive every cleaning stage, category trimmed.
 
     Same rows as the 'kept' stage of ``tag_cleaning_stages``, without computing the
-    removed rows.
+    removed rows: only the valid captures are written and scored.
     """
-    _, _, scored = _capture_winners_scored(scanned, blocked, keep, limits)
+    valid = ranked_captures(scanned, keep).filter((F.col("capture_rank") == 1) & valid_quote(blocked))
+    scored = score_captures(materialize(valid, "valid-quotes"), limits, bundles, accessories)
     return scored.filter(F.col("stage") == "kept").withColumn("category", F.trim("category"))
 
 

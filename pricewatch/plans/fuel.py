@@ -158,9 +158,16 @@ def station_price_asof(spark: SparkSession, base: str) -> DataFrame:
         "station_id", "fuel", "day", "price")
 
 
-def fuel_monthly_savings(spark: SparkSession, base: str) -> DataFrame:
-    """Fuel savings ledger: card purchases against the station's list price."""
-    return fuel_ledger(spark, base).select(*FU.LEDGER_COLUMNS)
+def fuel_monthly_savings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Fuel savings ledger: card purchases against the station's list price.
+
+    Stores the ledger and the station match coverage by month under ``target`` (a fresh
+    folder by default) and returns the stored ledger; a rerun replaces only its months.
+    """
+    target = target or fresh_path(spark, "fuel-savings")
+    files.store_by_period(station_match_coverage(spark, base), f"{target}/station_match_coverage", "month")
+    return files.store_by_period(fuel_ledger(spark, base).select(*FU.LEDGER_COLUMNS),
+                                 f"{target}/ledger", "month")
 
 
 def fuel_line_savings(spark: SparkSession, base: str) -> DataFrame:
@@ -171,7 +178,7 @@ def fuel_line_savings(spark: SparkSession, base: str) -> DataFrame:
 
 def fuel_line_ids(spark: SparkSession, base: str) -> DataFrame:
     """Sequential ids of fuel ledger lines."""
-    return FU.fuel_line_ids(fuel_monthly_savings(spark, base)).select(
+    return FU.fuel_line_ids(fuel_ledger(spark, base)).select(
         "line_no", "month", "txn_date", "station_id", "fuel", "litres", "amount")
 
 
@@ -190,7 +197,7 @@ def fuel_price_history_stream(spark: SparkSession, base: str, work: str | None =
     S.seed_history(price_history(spark, base), history)
     S.land_snapshots(read_table(spark, base, "station_snapshots"), landing)
     S.run_until_caught_up(S.stream_price_history(spark, landing, history, checkpoint))
-    return spark.read.parquet(history).select(*H.HISTORY_COLUMNS)
+    return S.read_history(spark, history)
 
 
 def archive_raw_feed(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewatch.functions import columns as C
 from pricewatch.operators import forecast as FC
 from pricewatch.operators import gas as GA
 from pricewatch.plans.goods import order_lines
@@ -54,9 +55,14 @@ def gas_ledger(spark: SparkSession, base: str, discount: float = 0.0,
                          weekly_benchmark(spark, base), discount)
 
 
-def gas_monthly_savings(spark: SparkSession, base: str) -> DataFrame:
-    """Gas savings ledger: cylinder lines against the weekly regional market price."""
-    return gas_ledger(spark, base)
+def gas_monthly_savings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Gas savings ledger: cylinder lines against the weekly regional market price.
+
+    Stores the ledger by month under ``target`` (a fresh folder by default) and returns
+    the stored rows; a rerun replaces only its months.
+    """
+    ledger = gas_ledger(spark, base).withColumn("month", C.month_start("order_date"))
+    return files.store_by_period(ledger, target or fresh_path(spark, "gas-savings"), "month").drop("month")
 
 
 def gas_savings_with_forecast(spark: SparkSession, base: str, discount: float = 0.0) -> DataFrame:

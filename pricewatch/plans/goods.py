@@ -1,8 +1,10 @@
 """Goods jobs over a folder of tables: quote cleaning, order lines and the weekly
 savings ledger with its summaries and review lists.
 
-Each function takes a session and the folder holding the tables, and returns a
-lazy DataFrame; nothing runs until a sink or action does.
+Each function takes a session and the folder holding the tables. Jobs that store
+results take a ``target`` folder (a fresh one by default) and return the stored rows;
+a rerun with the same target replaces only the periods it computes. Quotes and order
+lines that a job reads several times are written once when it is called.
 """
 
 from __future__ import annotations
@@ -16,7 +18,9 @@ from pricewatch import config
 from pricewatch.operators import goods as G
 from pricewatch.operators import orders as O
 from pricewatch.operators import quotes as Q
-from pricewatch.session import materialize, read_table
+from pricewatch.functions import columns as C
+from pricewatch.session import fresh_path, materialize, read_table
+from pricewatch.sources import files
 
 SCAN_COLUMNS = ["product_code", "store_id", "category", "captured_at", "store_name", "price",
                 "source_file", "report_date"]
@@ -69,16 +73,26 @@ def quarantine_outliers(spark: SparkSession, base: str, lo: float = config.OUTLI
                              (F.col("stage") == "outliers").alias("review")))
 
 
-def clean_shop_quotes(spark: SparkSession, base: str, blocked: Iterable[str] = ()) -> DataFrame:
-    """Weekly quote cleaning; the rows that survive every stage."""
-    return clean_quotes(spark, base, blocked).select(*CLEAN_COLUMNS)
+def clean_shop_quotes(spark: SparkSession, base: str, blocked: Iterable[str] = (),
+                      target: str | None = None) -> DataFrame:
+    """Weekly quote cleaning; returns the rows that survive every stage.
+
+    Stores the quotes sent to review (``review_quotes``, by report) and the rows each
+    stage removed (``cleaning_funnel``).
+    """
+    target = target or fresh_path(spark, "clean-quotes")
+    tagged = tagged_quotes(spark, base, blocked)
+    store_review_quotes(tagged, target)
+    files.store_by_period(Q.cleaning_funnel(tagged), f"{target}/cleaning_funnel", "report_date")
+    return Q.clean_quotes_from_stages(tagged).select(*CLEAN_COLUMNS)
 
 
-def review_quotes(spark: SparkSession, base: str) -> DataFrame:
-    """Quotes sent to review by the outlier rule, with their deviation."""
-    return Q.review_quotes_from_stages(tagged_quotes(spark, base)).select(
+def store_review_quotes(tagged: DataFrame, target: str) -> DataFrame:
+    """Store the quotes sent to review by the outlier rule, with their deviation."""
+    review = Q.review_quotes_from_stages(tagged).select(
         "report_date", "product_code", "store_id", "product_url", "captured_at", "price",
         "mean_price", "deviation")
+    return files.store_by_period(review, f"{target}/review_quotes", "report_date")
 
 
 def cleaning_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -140,7 +154,6 @@ def eligible_order_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_product_ids(spark: SparkSession, base: str) -> DataFrame:
     """Product id parsed from each order item description."""
-    from pricewatch.functions import columns as C
     return read_table(spark, base, "order_items").select(
         "item_id", C.product_id_from_text("description").alias("product_id"))
 
@@ -167,13 +180,10 @@ def spend_by_tender(spark: SparkSession, base: str, excluded: Iterable[str] = ()
         F.col("spend").desc_nulls_last(), "month", F.col("tender_id").asc_nulls_last())
 
 
-def top80_product_flags(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly Pareto flags over each agreement's trailing six-month spend."""
-    lines = O.price_in_pesos(
-        O.build_order_lines(O.eligible_headers(read_table(spark, base, "order_headers")),
-                            read_table(spark, base, "order_items"), None),
-        read_table(spark, base, "exchange_rates"))
-    return G.top80_product_flags(lines)
+def top80_product_flags(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Monthly Pareto flags over each agreement's trailing six-month spend, stored by period."""
+    return files.store_by_period(G.top80_product_flags(shared_lines(spark, base)),
+                                 target or fresh_path(spark, "top80-products"), "period")
 
 
 # ---------------------------------------------------------------- ledger
@@ -190,41 +200,59 @@ def goods_ledger_from(lines: DataFrame, scanned: DataFrame, clean: DataFrame) ->
     return G.goods_ledger(goods_lines(lines), bench, food, flags)
 
 
-def goods_weekly_savings(spark: SparkSession, base: str, lines: DataFrame | None = None) -> DataFrame:
-    """Weekly goods savings ledger: lines priced against cleaned shop quotes."""
+def goods_ledger(spark: SparkSession, base: str, lines: DataFrame | None = None) -> DataFrame:
+    """Goods lines priced against cleaned shop quotes, not stored."""
     scanned = scanned_quotes(spark, base)
     lines = shared_lines(spark, base) if lines is None else lines
     return goods_ledger_from(lines, scanned, Q.clean_quotes(scanned))
 
 
+def goods_weekly_savings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Weekly goods savings ledger: lines priced against cleaned shop quotes.
+
+    Stores the ledger by report week, and with it the quotes sent to review, the
+    overpriced and suspicious products and the weekly summary per agreement.
+    """
+    target = target or fresh_path(spark, "goods-savings")
+    tagged = tagged_quotes(spark, base)
+    store_review_quotes(tagged, target)
+    ledger = goods_ledger_from(shared_lines(spark, base), scanned_quotes(spark, base),
+                               Q.clean_quotes_from_stages(tagged))
+    stored = files.store_by_period(ledger.withColumn("report_week", C.sunday_ending_week("order_date")),
+                                   f"{target}/ledger", "report_week").drop("report_week")
+    files.replace_table(G.overpriced_products(stored), f"{target}/overpriced_products")
+    files.replace_table(G.suspicious_savings(stored), f"{target}/suspicious_products")
+    files.replace_table(G.weekly_savings_summary(stored), f"{target}/weekly_summary")
+    return stored
+
+
 def goods_line_savings(spark: SparkSession, base: str) -> DataFrame:
     """Unit price with VAT, saving rate and amount of each goods line."""
-    return goods_weekly_savings(spark, base).select("item_id", "unit_price", "saving_rate",
-                                                    "saving_amount")
+    return goods_ledger(spark, base).select("item_id", "unit_price", "saving_rate", "saving_amount")
 
 
 def filter_band(spark: SparkSession, base: str, lo: float = config.WEEKLY_RATE_BAND[0],
                 hi: float = config.WEEKLY_RATE_BAND[1], inclusive: bool = False) -> DataFrame:
     """Goods lines whose saving rate lies in the plausibility band."""
-    return G.filter_band(goods_weekly_savings(spark, base), lo, hi, inclusive).select(
+    return G.filter_band(goods_ledger(spark, base), lo, hi, inclusive).select(
         "item_id", "saving_rate")
 
 
 def weekly_savings_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per week and agreement: in-band savings with coverage of all spend."""
-    return G.weekly_savings_summary(goods_weekly_savings(spark, base))
+    return G.weekly_savings_summary(goods_ledger(spark, base))
 
 
 def overpriced_products(spark: SparkSession, base: str) -> DataFrame:
     """Products bought above their benchmark, worst first."""
-    return G.overpriced_products(goods_weekly_savings(spark, base)).orderBy(
+    return G.overpriced_products(goods_ledger(spark, base)).orderBy(
         F.col("rate").asc_nulls_last(), "agreement_id", "product_id")
 
 
 def suspicious_savings(spark: SparkSession, base: str,
                        limit: float = config.SUSPICIOUS_RATE) -> DataFrame:
     """Products whose saving looks too good to be true."""
-    return G.suspicious_savings(goods_weekly_savings(spark, base), limit).orderBy(
+    return G.suspicious_savings(goods_ledger(spark, base), limit).orderBy(
         F.col("rate").desc_nulls_last(), "agreement_id", "product_id")
 
 
@@ -239,4 +267,4 @@ def overpriced_product_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 def unmonitored_products(spark: SparkSession, base: str) -> DataFrame:
     """Products per agreement by benchmark presence and Pareto flag."""
-    return G.unmonitored_products(goods_weekly_savings(spark, base))
+    return G.unmonitored_products(goods_ledger(spark, base))

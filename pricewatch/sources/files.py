@@ -160,6 +160,18 @@ def write_by_period(df: DataFrame, target: str, period_cols: Iterable[str]) -> N
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(target))
 
 
+def store_by_period(df: DataFrame, target: str, period: str) -> DataFrame:
+    """Write ``df`` by ``period`` and return the whole stored table, in the columns of ``df``.
+
+    Periods stored by earlier runs stay, unless ``df`` has rows of them.
+    """
+    # A partitioned write of no rows leaves no folder to read; an empty file makes one.
+    df.limit(0).drop(period).write.mode("append").parquet(
+        os.path.join(target, f"{period}=__HIVE_DEFAULT_PARTITION__"))
+    write_by_period(df, target, [period])
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
 def snapshot_table(source: DataFrame, target: str, drop: Iterable[str] = ("valid_time",)) -> None:
     """Replace the comparison table with a copy of ``source`` without some columns."""
     replace_table(source.drop(*drop), target)

@@ -1,5 +1,10 @@
 """The incremental price-history stream: restarts, replays and batch equality."""
 
+import datetime
+import itertools
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, data_dir, rows_of_spark
@@ -8,6 +13,8 @@ from pricewatch.plans import fuel
 from pricewatch.session import read_table
 from pricewatch.streaming import price_history as S
 
+H_SCHEMA = "station_id string, fuel string, valid_from date, valid_time string, price double, seen_on date"
+
 
 def test_restarted_stream_equals_one_batch(spark, tmp_path):
     base = data_dir("sf0.01")
@@ -18,16 +25,16 @@ def test_restarted_stream_equals_one_batch(spark, tmp_path):
     cut = S.split_point(snapshots)
     S.land_snapshots(snapshots.filter(F.col("load_date") <= cut), landing)
     S.run_until_caught_up(S.stream_price_history(spark, landing, hist, ck))
-    after_first = spark.read.parquet(hist).count()
+    after_first = S.read_history(spark, hist).count()
     S.land_snapshots(snapshots.filter(F.col("load_date") > cut), landing)
     S.run_until_caught_up(S.stream_price_history(spark, landing, hist, ck))
-    after_second = spark.read.parquet(hist).count()
+    after_second = S.read_history(spark, hist).count()
     S.run_until_caught_up(S.stream_price_history(spark, landing, hist, ck))
-    assert spark.read.parquet(hist).count() == after_second > history.count()
+    assert S.read_history(spark, hist).count() == after_second > history.count()
     assert after_first >= history.count()
     expected = S.batch_equivalent(history, snapshots)
     cols = H.HISTORY_COLUMNS
-    assert_same_rows(rows_of_spark(spark.read.parquet(hist), cols), rows_of_spark(expected, cols),
+    assert_same_rows(rows_of_spark(S.read_history(spark, hist), cols), rows_of_spark(expected, cols),
                      label="stream against batch")
 
 
@@ -38,9 +45,34 @@ def test_replayed_batch_appends_nothing(spark, tmp_path):
     snapshots = all_snapshots.filter(F.col("load_date") > F.date_sub(last, 60))
     hist = str(tmp_path / "history")
     S.seed_history(read_table(spark, base, "price_history"), hist)
-    first = S.merge_snapshots(snapshots, hist, str(tmp_path / "staging"), 0)
-    again = S.merge_snapshots(snapshots, hist, str(tmp_path / "staging"), 1)
-    assert first > 0 and again == 0
+    counts = []
+    for batch_id in (0, 0, 1):  # a replay of the batch, then the same snapshots in another one
+        S.merge_snapshots(snapshots, hist, batch_id)
+        counts.append(spark.read.parquet(hist).count())
+    assert counts[0] > spark.read.parquet(hist).filter("batch = -1").count()
+    assert counts == counts[:1] * 3
+
+
+def feed_document(spark, snapshot_id, day, price_day, price):
+    """A made-up snapshot of one station with one fuel."""
+    body = json.dumps({"codigo": "st1", "precios": {"93": {
+        "precio": str(price), "fecha_actualizacion": price_day, "hora_actualizacion": "08:00:00"}}})
+    return (snapshot_id, datetime.datetime.fromisoformat(day), body, datetime.date.fromisoformat(day))
+
+
+@pytest.mark.parametrize("order", list(itertools.permutations(range(3))))
+def test_history_does_not_depend_on_batches(spark, tmp_path, order):
+    documents = [feed_document(spark, 1, "2024-03-02", "2024-03-01", 900),
+                 feed_document(spark, 2, "2024-03-02", "2024-03-02", 910),
+                 feed_document(spark, 3, "2024-03-03", "2024-03-01", 905)]
+    snapshots = spark.createDataFrame(documents, S.SNAPSHOT_SCHEMA)
+    history = spark.createDataFrame([], H_SCHEMA)
+    hist = str(tmp_path / "history")
+    S.seed_history(history, hist)
+    for batch_id, k in enumerate(order):
+        S.merge_snapshots(snapshots.filter(F.col("snapshot_id") == k + 1), hist, batch_id)
+    found = sorted(r.price for r in S.read_history(spark, hist).collect())
+    assert found == sorted(r.price for r in S.batch_equivalent(history, snapshots).collect()) == [900.0, 910.0]
 
 
 def test_archive_round_trips_bodies(spark):
