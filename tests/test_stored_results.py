@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, rows_of_spark
 from pricewatch.operators import goods as G
+from pricewatch.operators import quotes as Q
 from pricewatch.plans import fuel, gas, goods, reports
 from pricewatch.sources import files
 
@@ -55,6 +56,21 @@ def test_quote_cleaning_stores_review_and_funnel(spark, base, tmp_path):
     assert outside.filter("lo >= -70 and hi <= 70").count() == 0
 
 
+def test_bundle_and_accessory_prices_count_before_the_outlier_rule(spark):
+    # Made-up quotes: product 1 comes in two parts, product 2 needs accessory 3.
+    prices = [(1, "a", 10.0), (1, "b", 90.0), (2, "a", 100.0), (3, "a", 20.0), (3, "b", 40.0)]
+    quotes = spark.createDataFrame(
+        [(p, 1, "c", datetime.datetime(2024, 1, 7), "shop", url, price, "x 07-01-2024.xlsx") for p, url, price in prices],
+        "product_code long, store_id long, category string, captured_at timestamp_ntz, store_name string, "
+        "product_url string, price double, source_file string")
+    pairs = spark.createDataFrame([(2, 3)], "parent_code long, accessory_code long")
+    scanned = Q.scan_quote_files(quotes)
+    with_parts = Q.clean_quotes(scanned, bundles=[1], accessories=pairs)
+    assert sorted((r.product_code, r.price) for r in with_parts.collect()) == [
+        (1, 100.0), (1, 100.0), (2, 130.0), (3, 20.0), (3, 40.0)]
+    assert 1 not in {r.product_code for r in Q.clean_quotes(scanned).collect()}
+
+
 def test_monthly_jobs_store_by_month(spark, base, tmp_path):
     target = str(tmp_path)
     fuel.fuel_monthly_savings(spark, base, target + "/fuel")
