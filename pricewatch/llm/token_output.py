@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import ChainMap
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,19 +21,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pricewatch.llm.running import running_total
 from pricewatch.session import fresh_path, read_table
 
 SHARD_IDS = 1 << 20
 ROUNDS, ROUND_RULES, LEAST_COUNT = 3, 4096, 16
-#: A character that tokenizers keep apart from others between blanks.
-DIVIDER = "\x01"
-#: Distinct words whose ids a task remembers at most.
-CACHE = 1_000_000
-
-#: A mark between a letter and a blank is a token of its own: apart, words repeat more often.
-_MARK = re.compile(r"(?<=[a-z])([.,])(?= )")
+#: Distinct words whose ids a task remembers at most, and their longest.
+CACHE, CACHED_LENGTH = 1_000_000, 64
+
+#: Small Latin letters; words of these and of ASCII signs but the apostrophe break where letters end.
+_LETTERS = "a-zß-öø-ɏ"
+_PLAIN = re.compile(f"[{_LETTERS}]+")
+_BREAKING = re.compile(f"[\\x00-&(-\\x7F{_LETTERS}]+")
+_PIECES = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}]+")
+_TRIAL = "The CAT's 42nd nap:\n  Straße, DÉJÀ-vu... naïve_x ΣΑΣ"
 _SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                     ("lengths", pa.list_(pa.int64())), ("rules", pa.list_(pa.int32())),
                     ("expansions", pa.list_(pa.int32())), ("symbols", pa.binary())])
@@ -41,38 +44,42 @@ SHARD_SCHEMA = ("part int, shard int, doc_ids array<long>, lengths array<long>,
                 "expansions array<int>, symbols binary")
 
 
-class WordEncoder:
-    """Encode texts word by word, remembering words.
+class WordEncoder(dict):
+    """Encode texts word by word, remembering the ids of words.
 
-    For tokenizers that ignore case and drop white space, the ids equal those of whole texts.
+    This serves tokenizers that ignore case, drop white space and join bytes within runs of
+    letters. Others are told by a trial text; they encode whole texts, as do texts that
+    contain a special token in any case.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.divider = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Long lines of words with dividers encode faster than single words."""
-        if len(self.divider) != 1 or any(DIVIDER in word for word in words):
-            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(f.ids, np.uint32).tobytes() for f in found]
-        line = f" {DIVIDER} ".join(["", *words, ""])
-        ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
-        cuts, raw = (4 * np.flatnonzero(ids == self.divider[0])).tolist(), ids.tobytes()
-        return [raw[a + 4:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        self.model, self.letters = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = True
+        self.by_word = self.encode(_TRIAL).tobytes() == self._whole(_TRIAL)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if _PLAIN.fullmatch(word):
+            letters = word if word.isascii() else self.letters.pre_tokenize_str(word)[0][0]
+            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        elif _BREAKING.fullmatch(word) and len(pieces := _PIECES.findall(word)) > 1:
+            ids = b"".join([self[piece] for piece in pieces])
+        else:
+            ids = self._whole(word)
+        if len(self) < CACHE and len(word) <= CACHED_LENGTH:  # what came first is what comes often
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
-        text = text.lower() if text.isascii() else text
-        chunks, known = _MARK.sub(r" \1", text.replace("\n", " ")).split(" "), self.known
-        if new := [word for word in set(chunks) if word not in known]:
-            fresh = dict(zip(new, self._ids(new), strict=True))
-            if len(known) + len(fresh) <= CACHE:
-                known.update(fresh)
-            else:  # what came first is what comes often
-                known = ChainMap(fresh, known)
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32)
+        small = text.replace("Σ", "σ").lower()  # lower() alone writes a last sigma differently
+        if not self.by_word or any(token in small for token in self.special):
+            return np.frombuffer(self._whole(text), np.uint32)
+        return np.frombuffer(b"".join(map(self.__getitem__, small.replace("\n", " ").split(" "))), np.uint32)
 
 
 @cache

@@ -13,8 +13,8 @@ import corpus_pipeline
 from pricewatch.llm.boosting import BoostedTrees
 from pricewatch.llm.personal_data import document_personal_data, luhn, personal_data, strict_spans
 from pricewatch.llm.quality import document_quality, isotonic, quality_scores
-from pricewatch.llm.token_output import (compress, default_tokenizer, document_tokens, expand, expansion_lengths,
-                                         read_range, tokenized, write_tokens, SHARD_SCHEMA)
+from pricewatch.llm.token_output import (WordEncoder, compress, default_tokenizer, document_tokens, expand,
+                                         expansion_lengths, read_range, tokenized, write_tokens, SHARD_SCHEMA)
 from pricewatch.llm.toxicity import document_severity, fit_ordinal, fit_severity, graded_labels, score_severity
 
 
@@ -142,6 +142,18 @@ def test_tokens_equal_plain_encoding(spark):
                  sorted((r.doc_id, r.text) for r in table(spark, "sf0.01", "documents").collect()))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encode_like_whole_texts(name):
+    encoder = WordEncoder(os.path.join(os.path.dirname(default_tokenizer()), name))
+    assert encoder.by_word == name.startswith("word")
+    parts = ["a", "B", "É", "é", "\u0301", "'s", "'RE", " ", "\t", "\n", "\x1c", "\x85", "\xa0", "Σ", "İ", "ß", "÷", "12", "½",
+             "_", "...", "’", "<|endoftext|>", "<|ENDOFTEXT|>", "中", "ǅ", "\u212a", "\x00", "🙂", "ª", "ж", "the", "cat"]
+    choose = random.Random(5)
+    for _ in range(5000):
+        text = "".join(choose.choices(parts, k=choose.randrange(10)))
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_tokens_odd_rows(spark):
     texts = [(None, "x"), (1, None), (2, "It's\tA\r\n\n ÉΣ  ΑΣ b c é ́ <|endoftext|> q 12'll"), (3, ""), (3, "z"),
              (4, "ab " * 40000)]
