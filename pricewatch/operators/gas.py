@@ -110,15 +110,15 @@ def gas_line_savings(df: DataFrame, discount: float = 0.0, vat: float = config.V
             .withColumn("saving_amount", (b - paid) * F.col("quantity")))
 
 
-def gas_ledger(lines: DataFrame, catalogue: DataFrame, benchmark: DataFrame,
-               discount: float = 0.0, keep: Iterable[str] = ()) -> DataFrame:
-    """Cylinder lines of the gas agreement priced at the week's regional benchmark.
+def priced_gas_lines(lines: DataFrame, catalogue: DataFrame, benchmark: DataFrame,
+                     discount: float = 0.0, keep: Iterable[str] = ()) -> DataFrame:
+    """Cylinder lines of the gas agreement, with all their columns, priced at the week's
+    regional benchmark.
 
     Regions match after trimming, case folding and accent removal. Identical lines
     of one order stay separate. ``keep`` names benchmark columns to carry along
     (such as where a projected price came from).
     """
-    keep = list(keep)
     products = catalogue_products(catalogue).filter(F.col("type_id") == 1)
     priced_lines = (gas_lines(lines).join(products, "product_id", "inner")
                     .withColumn("week", C.monday("order_date"))
@@ -127,7 +127,13 @@ def gas_ledger(lines: DataFrame, catalogue: DataFrame, benchmark: DataFrame,
     bench = (benchmark.groupBy("brand", "model", region_key("region").alias("rkey"), "week")
              .agg(F.avg("mean_price").alias("benchmark"), *(F.min(c).alias(c) for c in keep)))
     joined = priced_lines.join(bench, ["brand", "model", "rkey", "week"], "left")
-    return gas_line_savings(joined, discount).select(*LEDGER_COLUMNS, *keep)
+    return gas_line_savings(joined, discount)
+
+
+def gas_ledger(lines: DataFrame, catalogue: DataFrame, benchmark: DataFrame,
+               discount: float = 0.0, keep: Iterable[str] = ()) -> DataFrame:
+    """The gas savings ledger: ``priced_gas_lines`` in the ledger's columns."""
+    return priced_gas_lines(lines, catalogue, benchmark, discount, keep).select(*LEDGER_COLUMNS, *keep)
 
 
 def gas_savings_by_size(ledger: DataFrame) -> DataFrame:

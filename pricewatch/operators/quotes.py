@@ -137,7 +137,7 @@ def ranked_captures(scanned: DataFrame, keep: str = "first") -> DataFrame:
 
 
 def score_captures(valid: DataFrame, limits: tuple[float, float] = config.OUTLIER_LIMITS,
-                   bundles: Iterable[int] = (), accessories: DataFrame | None = None) -> DataFrame:
+                   bundles: Iterable[int] | DataFrame = (), accessories: DataFrame | None = None) -> DataFrame:
     """Valid captures with their deviation from the product-week mean and their stage,
     'kept' or 'outliers'; prices of bundles and of accessories are added up before."""
     valid = sum_bundle_prices(valid, bundles)
@@ -155,7 +155,7 @@ def score_captures(valid: DataFrame, limits: tuple[float, float] = config.OUTLIE
 def tag_cleaning_stages(scanned: DataFrame, blocked: Iterable[str] = (),
                         keep: str = "first",
                         limits: tuple[float, float] = config.OUTLIER_LIMITS,
-                        bundles: Iterable[int] = (), accessories: DataFrame | None = None) -> DataFrame:
+                        bundles: Iterable[int] | DataFrame = (), accessories: DataFrame | None = None) -> DataFrame:
     """Each distinct quote row with the cleaning stage that removes it, or 'kept'.
 
     ``copies`` is how many input rows the distinct row stands for; all but one of
@@ -180,7 +180,7 @@ def tag_cleaning_stages(scanned: DataFrame, blocked: Iterable[str] = (),
 
 def clean_quotes(scanned: DataFrame, blocked: Iterable[str] = (), keep: str = "first",
                  limits: tuple[float, float] = config.OUTLIER_LIMITS,
-                 bundles: Iterable[int] = (), accessories: DataFrame | None = None) -> DataFrame:
+                 bundles: Iterable[int] | DataFrame = (), accessories: DataFrame | None = None) -> DataFrame:
     """The quotes that survive every cleaning stage, category trimmed.
 
     Same rows as the 'kept' stage of ``tag_cleaning_stages``, without computing the
@@ -191,6 +191,22 @@ def clean_quotes(scanned: DataFrame, blocked: Iterable[str] = (), keep: str = "f
     return scored.filter(F.col("stage") == "kept").withColumn("category", F.trim("category"))
 
 
+def bundle_priced_quotes(scanned: DataFrame, bundles: DataFrame, accessories: DataFrame) -> DataFrame:
+    """Valid captures judged by prices that include bundle parts and accessories.
+
+    Adds ``quoted_price``, the price before, and ``adjustment``: 'bundle', 'accessory' or
+    'none'. The other columns are those of ``score_captures``.
+    """
+    valid = ranked_captures(scanned).filter((F.col("capture_rank") == 1) & valid_quote())
+    valid = materialize(valid, "valid-quotes").withColumn("quoted_price", F.col("price"))
+    known = bundles.select("product_code").distinct().withColumn("is_bundle", F.lit(True))
+    # Valid prices are positive, so an accessory with quotes always raises its parent's price.
+    adjustment = (F.when(F.col("is_bundle"), "bundle")
+                  .when(F.col("price") > F.col("quoted_price"), "accessory").otherwise("none"))
+    return (score_captures(valid, bundles=bundles, accessories=accessories).join(known, "product_code", "left")
+            .withColumn("adjustment", adjustment))
+
+
 def clean_quotes_from_stages(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("stage") == "kept").withColumn("category", F.trim("category"))
 
@@ -270,13 +286,19 @@ def recode_categories(quotes: DataFrame) -> DataFrame:
                          .otherwise(F.col("base")).alias("label"))
 
 
-def sum_bundle_prices(quotes: DataFrame, bundle_ids: Iterable[int]) -> DataFrame:
+def sum_bundle_prices(quotes: DataFrame, bundles: Iterable[int] | DataFrame) -> DataFrame:
     """For multi-part products, every quote's price becomes the sum over all of
-    that product's quotes in the report (all shops together)."""
-    ids = list(bundle_ids)
-    if not ids:
+    that product's quotes in the report (all shops together).
+
+    ``bundles`` lists the products, or is a table with their ``product_code``.
+    """
+    if isinstance(bundles, DataFrame):
+        parts = quotes.join(bundles, "product_code", "left_semi")
+    elif ids := list(bundles):
+        parts = quotes.filter(F.col("product_code").isin(ids))
+    else:
         return quotes
-    totals = (quotes.filter(F.col("product_code").isin(ids))
+    totals = (parts
               .groupBy("report_date", "product_code").agg(F.sum("price").alias("bundle_price")))
     q = quotes.alias("q")
     t = totals.alias("t")
