@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -49,7 +50,8 @@ class WordEncoder(dict):
 
     This serves tokenizers that ignore case, drop white space and join bytes within runs of
     letters. Others are told by a trial text; they encode whole texts, as do texts that
-    contain a special token in any case.
+    contain a special token in any case, or letters that only compose with their marks once
+    they are small.
     """
 
     def __init__(self, path: str):
@@ -77,7 +79,7 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> np.ndarray:
         small = text.replace("Σ", "σ").lower()  # lower() alone writes a last sigma differently
-        if not self.by_word or any(token in small for token in self.special):
+        if not self.by_word or not unicodedata.is_normalized("NFC", small) or any(t in small for t in self.special):
             return np.frombuffer(self._whole(text), np.uint32)
         return np.frombuffer(b"".join(map(self.__getitem__, small.replace("\n", " ").split(" "))), np.uint32)
 

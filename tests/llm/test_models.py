@@ -147,7 +147,7 @@ def test_words_encode_like_whole_texts(name):
     encoder = WordEncoder(os.path.join(os.path.dirname(default_tokenizer()), name))
     assert encoder.by_word == name.startswith("word")
     parts = ["a", "B", "É", "é", "\u0301", "'s", "'RE", " ", "\t", "\n", "\x1c", "\x85", "\xa0", "Σ", "İ", "ß", "÷", "12", "½",
-             "_", "...", "’", "<|endoftext|>", "<|ENDOFTEXT|>", "中", "ǅ", "\u212a", "\x00", "🙂", "ª", "ж", "the", "cat"]
+             "_", "...", "’", "<|endoftext|>", "<|ENDOFTEXT|>", "中", "ǅ", "\u212a", "\x00", "🙂", "ª", "ж", "the", "cat", "T\u0308"]
     choose = random.Random(5)
     for _ in range(5000):
         text = "".join(choose.choices(parts, k=choose.randrange(10)))
