@@ -28,7 +28,7 @@ from pricewatch.llm.running import running_total
 from pricewatch.session import fresh_path, read_table
 
 SHARD_IDS = 1 << 20
-ROUNDS, ROUND_RULES, LEAST_COUNT = 3, 4096, 16
+ROUND_RULES, LEAST_COUNT = 4096, 8
 #: Distinct words whose ids a task remembers at most, and their longest.
 CACHE, CACHED_LENGTH = 1_000_000, 64
 
@@ -90,39 +90,43 @@ def shared_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def compress(ids: np.ndarray, first: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair in rounds: returns symbols, and rules as rows of two symbols.
 
     Rule k stands for symbol ``first`` + k. Each round replaces its most frequent pairs at
-    once, from left to right without overlap; frequencies are read off every fourth place.
+    once, until no pair occurs ``LEAST_COUNT`` times. Where two of them overlap the more
+    frequent one is replaced, so that copies of a passage turn into the same symbols.
     """
+    slot = lambda pair: ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
     rules, symbols = [], ids.astype(np.uint64)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        common, count = np.unique(pairs[::4], return_counts=True)
-        often = np.flatnonzero(count * 4 >= LEAST_COUNT)
+        slots = slot(pairs)
+        # A slot counts all pairs that share it, so no frequent pair is left out here.
+        ordered = np.sort(pairs[(np.bincount(slots, minlength=1 << 20) >= LEAST_COUNT)[slots]])
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+        count = np.diff(starts, append=len(ordered))
+        often = np.flatnonzero(count >= LEAST_COUNT)
         if not len(often):
             break
-        chosen = np.sort(common[often[np.argsort(-count[often], kind="stable")[:ROUND_RULES]]])
-        slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
-        likely = np.zeros(1 << 18, bool)  # most pairs fail this before the search
-        likely[slot(chosen)] = True
-        hit = np.flatnonzero(likely[slot(pairs)])
-        at = np.minimum(np.searchsorted(chosen, pairs[hit]), len(chosen) - 1)
-        same = chosen[at] == pairs[hit]
-        hit, at = hit[same], at[same]
-        run = np.concatenate([[True], np.diff(hit) > 1])
-        even = (hit - np.maximum.accumulate(np.where(run, hit, 0))) % 2 == 0
-        hit = hit[even]
-        number = np.cumsum(present := np.bincount(at[even], minlength=len(chosen)) > 0)[at[even]] - 1
-        used = np.flatnonzero(present)
+        chosen = ordered[starts[often[np.argsort(-count[often], kind="stable")[:ROUND_RULES]]]]
+        rank = np.full(1 << 20, -1, np.int32)  # of two chosen pairs in one slot, the rarer waits for the next round
+        rank[slot(chosen)[::-1]] = np.arange(len(chosen))[::-1]
+        hit = np.flatnonzero(rank[slots] >= 0)
+        hit = hit[chosen[rank[slots[hit]]] == pairs[hit]]
+        at = rank[slots[hit]]
+        step = np.where(np.diff(hit) == 1, np.diff(at), len(chosen))  # to the rank of an overlapping pair
+        apart = step == len(chosen)
+        best = np.append(True, apart | (step <= 0)) & np.append(apart | (step >= 0), True)
+        place = np.arange(len(hit))
+        best &= (place - np.maximum.accumulate(np.where(np.append(True, step != 0), place, 0))) % 2 == 0
+        hit, at = hit[best], at[best]
+        used, number = np.unique(at, return_inverse=True)
         symbols[hit] = number.astype(np.uint64) + np.uint64(first + sum(map(len, rules)))
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
-        symbols = symbols[keep]
-        rules.append(np.column_stack([chosen[used] >> np.uint64(32), chosen[used] & np.uint64(0xFFFFFFFF)]))
+        symbols, pair = symbols[keep], chosen[used]
+        rules.append(np.column_stack([pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)]))
     return symbols.astype(np.uint32), np.concatenate([np.zeros((0, 2), np.uint64), *rules]).astype(np.int32)
 
 
@@ -135,16 +139,18 @@ def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
-    """Undo the rules, all symbols of a level at once."""
+    """Undo the rules: each symbol's place is known from the lengths, so only open rules are visited again."""
+    sizes = np.append(expansion_lengths(rules, first), 1)
+    length = lambda x: sizes[np.where(x >= first, x - first, -1)]
     symbols = symbols.astype(np.int64)
-    while (compound := symbols >= first).any():
-        at = np.arange(len(symbols)) + np.cumsum(compound) - compound
-        out = np.empty(len(symbols) + int(compound.sum()), np.int64)
-        out[at] = symbols
-        pairs = rules[symbols[compound] - first]
-        out[at[compound]], out[at[compound] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = out
-    return symbols.astype(np.uint32)
+    ends = np.cumsum(length(symbols))
+    at, out = ends - length(symbols), np.empty(ends[-1] if len(ends) else 0, np.uint32)
+    while len(symbols):
+        compound = symbols >= first
+        out[at[~compound]] = symbols[~compound]
+        pairs, at = rules[symbols[compound] - first].astype(np.int64), at[compound]
+        symbols, at = pairs.ravel(), np.column_stack([at, at + length(pairs[:, 0])]).ravel()
+    return out
 
 
 def read_range(shard: dict, start: int, end: int, first: int) -> np.ndarray:
