@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pricewatch.llm.boosting import BoostedTrees
-from pricewatch.llm.personal_data import document_personal_data, luhn, personal_data, strict_spans
+from pricewatch.llm.personal_data import document_personal_data, fit_selector, luhn, personal_data, strict_spans
 from pricewatch.llm.quality import document_quality, isotonic, quality_scores
 from pricewatch.llm.token_output import (WordEncoder, compress, default_tokenizer, document_tokens, expand,
                                          expansion_lengths, read_range, tokenized, write_tokens, SHARD_SCHEMA)
@@ -109,6 +109,16 @@ def test_personal_data(spark):
     assert [r.spans for r in personal_data(odd).collect()] == [[], [], []]
 
 
+def test_numbers_that_follow_each_other(spark):
+    cases = [("pay by visa 4539 1488 0343 6467 12/27", ["card:4539 1488 0343 6467"]),  # made-up data
+             ("phone 555-123-4567 555-987-6543", ["phone:555-123-4567", "phone:555-987-6543"]),
+             ("call 555-123-4567 now", ["phone:555-123-4567"])]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    for r in personal_data(df, fit_selector(table(spark, "sf0.1", "documents"))).collect():
+        text, found = cases[r.doc_id]
+        assert [f"{s.kind}:{text[s.start:s.end]}" for s in r.spans] == found
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(0).integers(0, 16, (4000, 3))
     y = ((x[:, 0] > 7) ^ (x[:, 1] > 3)).astype(float)
