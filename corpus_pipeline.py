@@ -3,12 +3,12 @@
 Every stage is a function of (spark, documents, tables folder). Its result is written as
 Parquet and read again as the next stage's documents, so a failed run resumes from the last
 finished stage and no stage recomputes another. All but the last return the columns of the
-documents table.
+documents table. Ids may be null or repeated: every row is judged on its own text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.llm.decontaminate import benchmark_overlap
@@ -26,21 +26,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group: the one with the smallest id."""
-    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each SimHash group: the one with the smallest id, null only without another."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = (near_duplicates(rows, id_column="_row").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, never null, which only rows with the same id and text share."""
+    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
-    hit = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_key(docs)
+    found = benchmark_overlap(rows, read_table(spark, sf_dir, "benchmark"), id_column="_key")
+    return rows.join(found.where("n_hit > 0").select("_key").distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    taken = mix_sources(docs, cycled_weights(docs)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_n"))
-    return (docs.join(taken, "doc_id").withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(docs.columns))
+    # Equal rows may enter the mix a different number of times, so they are paired off by number.
+    rows = _with_key(docs).withColumn("_source", F.struct("source"))
+    key = ["_key", "_source"]
+    taken = (mix_sources(rows, cycled_weights(docs), id_column="_key").where("copies > 0")
+             .select("_key", F.struct("source").alias("_source"), "copies"))
+    number = lambda order: F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    return (rows.withColumn("_no", number("_key")).join(taken.withColumn("_no", number(F.desc("copies"))), [*key, "_no"])
+            .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

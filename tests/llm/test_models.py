@@ -172,6 +172,27 @@ def test_tokens_odd_rows(spark):
     assert tokenized(df.limit(0), default_tokenizer()).count() == 0
 
 
+def test_stages_with_null_and_repeated_ids(spark):
+    passage = next(r.text for r in table(spark, "sf0.001", "benchmark").collect() if len((r.text or "").split()) > 12)
+    clean = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(6)]
+    columns = "doc_id long, source string, text string"
+    stages = dict(corpus_pipeline.STAGES)
+
+    def run(stage, rows):
+        found = stages[stage](spark, spark.createDataFrame(rows, columns), folder("sf0.001"))
+        return sorted((tuple(r) for r in found.collect()), key=str)
+
+    rows = [(None, "a", clean[0]), (None, "a", clean[1]), (2, "a", clean[2]), (2, "a", clean[2]), (2, "a", clean[3]),
+            (None, "a", clean[4]), (7, "a", clean[4]), (5, "a", clean[4])]
+    once = sorted([*rows[:3], rows[4], rows[7]], key=str)
+    assert run("near duplicates", rows) == once
+    assert run("benchmark decontamination", [*rows, (None, "a", passage), (2, "a", passage)]) == sorted(rows, key=str)
+    assert set(run("source mixing", rows)) == set(rows)
+    assert len(run("source mixing", rows)) == 1.5 * len(rows)
+    assert run("toxicity", rows) == sorted(rows, key=str)
+    assert len(run("token ids", rows)) == len(rows)
+
+
 def test_pipeline(spark):
     docs = table(spark, "sf0.01", "documents")
     sizes, kept = [docs.count()], docs
