@@ -27,6 +27,11 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, GAP), "")
 
 
+def _fold(text: Column | str) -> Column:
+    """Small letters. A sigma's form depends on what follows it, so both forms become one."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _shingles(texts: DataFrame, size: int) -> DataFrame:
     """Every run of ``size`` words of the column ``folded``: adds offset and token."""
     last = F.size("folded") - size
@@ -65,12 +70,12 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
                        window)
     sizes = sorted(r[0] for r in windows.select("shingle").distinct().collect()) or [SHINGLE]  # 1 to SHINGLE
     # Candidates may be too many, so case is folded beyond A-Z here and compared exactly below.
-    folded = windows.withColumn("folded", F.transform("words", F.lower))
+    folded = windows.withColumn("folded", F.transform("words", _fold))
     tokens = _stack([_shingles(folded.where(F.col("shingle") == n), n) for n in sizes]).drop("folded")
     known = tokens.select("token").distinct()
     fit = F.broadcast if known.count() <= BROADCAST_ROWS else (lambda df: df)
 
-    bare = texts.select("id", _words(F.lower("text")).alias("folded")).withColumn("total", F.size("folded"))
+    bare = texts.select("id", _words(_fold("text")).alias("folded")).withColumn("total", F.size("folded"))
     spots = _stack([_shingles(bare, n) for n in sizes]).select("id", "total", F.col("offset").alias("at"), "token")
     counts = spots.join(fit(known), "token").groupBy("token").count()
     rarest = Window.partitionBy("words").orderBy("count", "token", "offset")

@@ -168,3 +168,10 @@ def test_mix_odd_rows(spark):
     assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
     assert all(r.taken <= 2 * r.size for r in got) and sum(r.taken for r in got) > 0
     assert mix_sources(df.limit(0), cycled_weights(df.limit(0))).count() == 0
+
+
+def test_capital_sigma_before_a_mark(spark):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.Α Β"), (2, "ΟΔΟΣ Α Β"), (3, "οδος α β")], "doc_id long, text string")
+    for text in ("ΟΔΟΣ Α Β", "ΟΔΟΣ.Α Β"):
+        items = spark.createDataFrame([(1, text)], "item_id long, text string")
+        assert {r.doc_id: r.n_hit for r in benchmark_overlap(docs, items).collect()} == {1: 3, 2: 3, 3: 0}
