@@ -64,6 +64,16 @@ def _pieces(column: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarray,
             np.diff(first), new
 
 
+def pack_text(local: np.ndarray, new: np.ndarray) -> bytes:
+    """Word numbers and piece starts; all lowest bytes come first, so that the empty highest ones compress."""
+    return (local << 1 | new).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_text(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    text = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return text >> 1, (text & 1).astype(bool)
+
+
 def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.RecordBatch]:
     """Pack texts (columns: lang, text) into shards: one row per distinct word, and one with the text."""
     number, langs = TaskContext.get().partitionId() << 32, {}
@@ -73,14 +83,17 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.
         coded = pa.chunked_array(found).combine_chunks().dictionary_encode()
         code, names = coded.indices.to_numpy().astype(np.int64), list(langs)
         pairs, local, n = np.unique(code * len(names) + np.concatenate(owners), return_inverse=True, return_counts=True)
-        text = np.where(np.concatenate(starts), ~local, local).astype(np.int32)
-        count = len(pairs)
+        often = np.argsort(-n, kind="stable")  # frequent words get small numbers, which take little room
+        place = np.empty(len(often), np.int64)
+        place[often] = np.arange(len(often))
+        pairs, n, count = pairs[often], n[often], len(pairs)
+        text = pack_text(place[local], np.concatenate(starts))
         listed = pa.RecordBatch.from_arrays(
             [pa.array(np.full(count, number)), pa.array(names).take(pa.array(pairs % len(names))),
              coded.dictionary.take(pa.array(pairs // len(names))).cast(pa.binary()).cast(pa.string()),
              pa.array(np.arange(count, dtype=np.int32)), pa.array(n.astype(np.int64)), pa.nulls(count, pa.binary())],
             schema=_SHARD)
-        return [listed, pa.RecordBatch.from_pylist([{"shard": number, "text": text.tobytes()}], _SHARD)]
+        return [listed, pa.RecordBatch.from_pylist([{"shard": number, "text": text}], _SHARD)]
 
     for batch in batches:
         of_row = np.array([langs.setdefault(lang, len(langs)) for lang in batch.column(0).to_pylist()], np.int64)
@@ -185,8 +198,7 @@ def _count_shard(bits: int, range_bits: int):
     def count(texts: pa.Table, numbers: pa.Table) -> pa.Table:
         filters = []
         for data in texts.column("text").to_pylist():
-            text = np.frombuffer(data, np.int32)
-            new, local = text < 0, np.where(text < 0, ~text, text)
+            local, new = unpack_text(data)
             number = np.zeros(int(local.max()) + 1, np.uint64)
             number[numbers.column("local").to_numpy()] = numbers.column("id").to_numpy()
             ids, found = number[local], []
