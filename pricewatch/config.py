@@ -33,6 +33,9 @@ LOCAL_CURRENCY = "CLP"
 # The bottled-gas framework agreement; its lines are priced by the gas flow.
 GAS_AGREEMENT_ID = 5810
 
+# Historical hardware savings leave out this product, whose benchmark was wrong.
+LEGACY_MISPRICED_HARDWARE = 1634294
+
 # Fuel products: supplier A product codes and supplier B product names to fuel codes.
 SUPPLIER_A_FUEL_CODES = {"103": "93", "105": "95", "107": "97", "311": "99"}
 SUPPLIER_B_FUEL_NAMES = {
@@ -69,6 +72,11 @@ DENSITY_POINTS = 512
 FORECAST_HOLDOUT_WEEKS = 8
 FORECAST_EXTRA_WEEKS = 8
 FORECAST_MIN_OBSERVATIONS = 8
+# Gas forecast: the KPSS statistic's 5% limit, the most past weeks a model looks back on,
+# and the fewest weeks it is fitted to.
+KPSS_LIMIT = 0.463
+ARIMA_MOST_LAGS = 5
+ARIMA_MIN_WEEKS = 16
 
 # Monthly spend matrix: first and last month shown.
 PIVOT_FIRST_MONTH = "2023-01-01"

@@ -5,10 +5,10 @@ series to a small NumPy model through ``applyInPandas``. A series is a few hundr
 weeks at most, bounded by the calendar, so one series always fits one task; the
 number of series grows with the data and spreads over the cluster.
 
-The model is chosen per series by holding out its last weeks: the candidates are
-the last price, the last price plus drift, a short moving average and an AR(1)
-model on weekly changes. Repeating the last price is always a candidate, so the
-chosen model never does worse than it on the held-out weeks.
+The model of a series is ARIMA(p, d, 0) with a constant. It is differenced until a KPSS
+test finds no trend in its level, and the number of past values that explain the next one
+is chosen by AICc. The last weeks are held out to check the choice: where repeating the
+last price would have been closer, the last price is repeated.
 """
 
 from __future__ import annotations
@@ -34,76 +34,92 @@ SERIES_KEY = ["brand", "model", "region"]
 OUTPUT_SCHEMA = "brand string, model string, region string, week date, price double, source string"
 
 
-def _naive(history: np.ndarray, steps: int) -> np.ndarray:
-    return np.repeat(history[-1], steps)
-
-
-def _drift(history: np.ndarray, steps: int) -> np.ndarray:
-    if len(history) < 2:
-        return _naive(history, steps)
-    slope = (history[-1] - history[0]) / (len(history) - 1)
-    return history[-1] + slope * np.arange(1, steps + 1)
+def kpss_statistic(x: np.ndarray) -> float:
+    """How far a series strays from a fixed level; 0 for a constant one."""
+    n, error = len(x), x - x.mean()
+    if np.ptp(x) <= 1e-9 * max(1.0, np.abs(x).max()):
+        return 0.0
+    lags = int(4 * (n / 100) ** 0.25)
+    variance = error @ error / n
+    for lag in range(1, lags + 1):
+        variance += 2 * (1 - lag / (lags + 1)) * (error[lag:] @ error[:-lag]) / n
+    return float(np.sum(np.cumsum(error) ** 2) / (n * n * variance))
 
 
-def _moving_average(history: np.ndarray, steps: int, span: int = 4) -> np.ndarray:
-    return np.repeat(history[-span:].mean(), steps)
+class Arima:
+    """An ARIMA(p, d, 0) model with a constant, whose order the series itself decides.
 
+    ``d`` is the least number of differences whose KPSS statistic is within the 5% limit,
+    two at most. For each ``p`` the next value is regressed on a constant and the ``p``
+    values before it, always over the same weeks, and the least AICc wins. A series that
+    is constant once differenced has p = 0 and no AICc.
+    """
 
-def _ar1_changes(history: np.ndarray, steps: int) -> np.ndarray:
-    """AR(1) with intercept on weekly changes, fitted by least squares."""
-    d = np.diff(history)
-    if len(d) < 3:
-        return _naive(history, steps)
-    x, y = d[:-1], d[1:]
-    design = np.column_stack([np.ones_like(x), x])
-    coef, *_ = np.linalg.lstsq(design, y, rcond=None)
-    c, phi = float(coef[0]), float(np.clip(coef[1], -0.98, 0.98))
-    out, level, change = [], history[-1], d[-1]
-    for _ in range(steps):
-        change = c + phi * change
-        level = level + change
-        out.append(level)
-    return np.array(out)
+    def __init__(self, series: np.ndarray):
+        self.tails, x = [], np.asarray(series, float)
+        while kpss_statistic(x) > config.KPSS_LIMIT and len(self.tails) < 2:
+            self.tails.append(x[-1])
+            x = np.diff(x)
+        self.d, self.p, self.aicc, self.recent = len(self.tails), 0, None, x
+        self.coefficients = np.array([x.mean()])
+        if np.ptp(x) <= 1e-9 * max(1.0, np.abs(series).max()):
+            return
+        most = config.ARIMA_MOST_LAGS
+        after, n = x[most:], len(x) - most
+        for p in range(most + 1):
+            design = np.column_stack([np.ones(n), *[x[most - lag:len(x) - lag] for lag in range(1, p + 1)]])
+            fitted, *_ = np.linalg.lstsq(design, after, rcond=None)
+            k, rss = p + 2, float(np.sum((after - design @ fitted) ** 2))
+            aicc = n * np.log(max(rss, 1e-300) / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
+            if self.aicc is None or aicc < self.aicc:
+                self.p, self.aicc, self.coefficients = p, float(aicc), fitted
+
+    def forecast(self, steps: int) -> np.ndarray:
+        values = list(self.recent)
+        for _ in range(steps):
+            values.append(self.coefficients[0] + sum(c * values[-lag] for lag, c in enumerate(self.coefficients[1:], 1)))
+        future = np.array(values[len(self.recent):])
+        for last in reversed(self.tails):
+            future = last + np.cumsum(future)
+        return future
+
+
+def _last_price(history: np.ndarray, steps: int) -> np.ndarray:
+    return np.repeat(history[-1], steps)
 
 
-CANDIDATES = (_naive, _drift, _moving_average, _ar1_changes)
+def _arima(history: np.ndarray, steps: int) -> np.ndarray:
+    return Arima(history).forecast(steps)
 
 
-def _mape(actual: np.ndarray, predicted: np.ndarray) -> float:
+def _error(actual: np.ndarray, predicted: np.ndarray) -> float:
     return float(np.mean(np.abs(predicted - actual) / np.abs(actual)))
 
 
 def choose_model(values: np.ndarray, holdout: int):
-    """The candidate with the lowest error on the last ``holdout`` values."""
-    if len(values) <= holdout + 2:
-        return _naive
+    """ARIMA, unless the series is too short for it or the last price did better on the held-out weeks."""
+    if len(values) < config.ARIMA_MIN_WEEKS + holdout:
+        return _last_price
     train, test = values[:-holdout], values[-holdout:]
-    best, best_err = _naive, _mape(test, _naive(train, holdout))
-    for model in CANDIDATES[1:]:
-        err = _mape(test, model(train, holdout))
-        if np.isfinite(err) and err < best_err:
-            best, best_err = model, err
-    return best
+    return _arima if _error(test, _arima(train, holdout)) <= _error(test, _last_price(train, holdout)) else _last_price
+
+
+def _weekly(pdf: pd.DataFrame) -> pd.Series:
+    """A series' prices by week, with gaps for inner weeks without one."""
+    weeks = pd.to_datetime(pdf["week"])
+    observed = pd.Series(pdf["price"].astype(float).to_numpy(), index=weeks).sort_index()
+    return observed.reindex(pd.date_range(weeks.min(), weeks.max(), freq="7D"))
 
 
 def forecast_series(pdf: pd.DataFrame, holdout: int = config.FORECAST_HOLDOUT_WEEKS,
                     min_obs: int = config.FORECAST_MIN_OBSERVATIONS) -> pd.DataFrame:
     """Observed weeks, interpolated inner gaps and projected weeks of one series."""
-    pdf = pdf.sort_values("week")
-    weeks = pd.to_datetime(pdf["week"])
-    prices = pdf["price"].astype(float).to_numpy()
-    through = pd.to_datetime(pdf["through"].iloc[0])
-    first, last = weeks.iloc[0], weeks.iloc[-1]
-    grid = pd.date_range(first, max(last, through), freq="7D")
-    observed = pd.Series(prices, index=weeks)
-    inner = observed.reindex(pd.date_range(first, last, freq="7D"))
+    inner = _weekly(pdf)
     filled = inner.interpolate(method="linear")
+    grid = pd.date_range(inner.index[0], max(inner.index[-1], pd.to_datetime(pdf["through"].iloc[0])), freq="7D")
     steps = len(grid) - len(filled)
-    if len(prices) < min_obs:
-        future = _naive(filled.to_numpy(), steps)
-    else:
-        model = choose_model(filled.to_numpy(), holdout)
-        future = model(filled.to_numpy(), steps)
+    model = choose_model(filled.to_numpy(), holdout) if len(pdf) >= min_obs else _last_price
+    future = model(filled.to_numpy(), steps)
     future = np.where(np.isfinite(future) & (future > 0), future, filled.iloc[-1])
     values = np.concatenate([filled.to_numpy(), future])
     source = np.where(np.concatenate([inner.notna().to_numpy(), np.zeros(steps, dtype=bool)]),
@@ -132,3 +148,25 @@ def gas_benchmark_forecast(weekly: DataFrame, through=None,
     series = weekly.select(*SERIES_KEY, "week", F.col("mean_price").alias("price"),
                            horizon.alias("through"))
     return series.groupBy(*SERIES_KEY).applyInPandas(_forecast_group, OUTPUT_SCHEMA)
+
+
+MODEL_SCHEMA = "brand string, model string, region string, weeks long, d int, p int, aicc double, next_price double"
+
+
+def _series_model(pdf: pd.DataFrame) -> pd.DataFrame:
+    values = _weekly(pdf).interpolate(method="linear").to_numpy()
+    row = {**pdf.iloc[0][SERIES_KEY], "weeks": len(values), "d": None, "p": None, "aicc": None, "next_price": None}
+    if len(pdf) >= config.FORECAST_MIN_OBSERVATIONS and len(values) >= config.ARIMA_MIN_WEEKS:
+        chosen = Arima(values)
+        row |= {"d": chosen.d, "p": chosen.p, "aicc": chosen.aicc, "next_price": chosen.forecast(1)[0]}
+    return pd.DataFrame([row], dtype=object)
+
+
+def gas_price_models(weekly: DataFrame) -> DataFrame:
+    """The ARIMA model of each weekly price series, and its price for the week after the last.
+
+    ``weeks`` counts the series' weeks, inner gaps included, which a straight line fills. A
+    series with too few observed or too few weeks in all has no model.
+    """
+    series = weekly.select(*SERIES_KEY, "week", F.col("mean_price").alias("price"))
+    return series.groupBy(*SERIES_KEY).applyInPandas(lambda pdf: _series_model(pdf), MODEL_SCHEMA)

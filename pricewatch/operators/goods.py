@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch import config
 from pricewatch.functions import columns as C
+from pricewatch.operators.sequence import running_sums
 
 LEDGER_COLUMNS = [
     "item_id", "order_id", "order_date", "agreement_id", "product_id", "quantity",
@@ -42,13 +43,11 @@ def pareto_flag(spend: DataFrame, share: float = config.PARETO_SHARE,
     """Flag the products that make up the top ``share`` of each group's spend.
 
     ``cum_spend`` sums every product with spend greater or equal (tied spends share
-    one total, a RANGE frame); a product is in when ``cum / total <= share`` or its
+    one total); a product is in when ``cum / total <= share`` or its
     predecessors' sum ``cum - spend`` is still within ``share * total``.
     """
-    order = Window.partitionBy(*by).orderBy(F.col("spend").desc())
-    whole = Window.partitionBy(*by)
-    out = (spend.withColumn("cum_spend", F.sum("spend").over(order))
-           .withColumn("total_spend", F.sum("spend").over(whole)))
+    totals = running_sums(spend, list(by), "spend")
+    out = spend.join(totals, [*by, "spend"]).select(*spend.columns, "cum_spend", "total_spend")
     inside = ((F.try_divide(F.col("cum_spend"), F.col("total_spend")) <= share)
               | ((F.col("cum_spend") - F.col("spend")) <= F.lit(share) * F.col("total_spend")))
     return out.withColumn("is_top80", F.when(F.coalesce(inside, F.lit(False)), 1).otherwise(0))

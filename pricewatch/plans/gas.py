@@ -109,6 +109,11 @@ def gas_benchmark_forecast(spark: SparkSession, base: str, through: str | None =
     return FC.gas_benchmark_forecast(weekly_benchmark(spark, base), through)
 
 
+def gas_price_models(spark: SparkSession, base: str) -> DataFrame:
+    """The ARIMA model chosen for each weekly gas price series."""
+    return FC.gas_price_models(weekly_benchmark(spark, base))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)

@@ -77,6 +77,21 @@ def test_pareto_flag_ties_share_one_running_total(spark, amounts, flags):
     assert got == flags
 
 
+def test_pareto_flags_of_a_group_spread_over_many_tasks(spark):
+    amounts = [float(1 + k * 37 % 500) for k in range(4000)]
+    data = [(D(2024, 1, 1), k % 50 == 0, k, a) for k, a in enumerate(amounts)]  # one group has nearly all products
+    df = spark.createDataFrame(data, "period date, agreement_id boolean, product_id long, spend double").repartition(6)
+    got = {r.product_id: r for r in G.pareto_flag(df).collect()}
+    assert len(got) == 4000
+    for group in (True, False):
+        own = [(k, a) for _, g, k, a in data if g == group]
+        total = sum(a for _, a in own)
+        for k, a in own[::40]:
+            cum = sum(b for _, b in own if b >= a)
+            assert (got[k].cum_spend, got[k].total_spend) == (cum, total)
+            assert got[k].is_top80 == int(cum / total <= 0.8 or cum - a <= 0.8 * total)
+
+
 def test_trailing_spend_covers_six_months_back_both_ends(spark):
     data = [(1, 1, 1, D(2024, 1, 1), 10.0), (2, 1, 1, D(2024, 7, 1), 1.0), (3, 1, 1, D(2023, 12, 31), 100.0),
             (4, 1, 1, D(2024, 7, 2), 1000.0), (5, None, 1, D(2024, 7, 1), 5.0)]
@@ -352,12 +367,51 @@ def test_sequential_ids_are_dense_and_ordered(spark):
 
 
 def test_splice_prefers_fixed_then_computed(spark):
-    fixed = spark.createDataFrame([(D(2021, 1, 1), 1.0, 2.0, 4.0)], "month date, saving double, monitored double, transacted double")
-    computed = spark.createDataFrame([(D(2021, 1, 1), 9.0, 9.0, 9.0), (D(2021, 9, 1), 3.0, 1.0, None)],
-                                     "month date, saving double, monitored double, transacted double")
-    got = {r["month"]: r for r in R.splice_monthly_series(fixed, computed).collect()}
-    assert (got[D(2021, 1, 1)]["saving"], got[D(2021, 1, 1)]["coverage"], got[D(2021, 1, 1)]["method"]) == (1.0, 0.5, "old method")
-    assert (got[D(2021, 9, 1)]["coverage"], got[D(2021, 9, 1)]["method"]) == (None, "current method")
+    columns = "month date, saving double, coverage double"
+    fixed = spark.createDataFrame([(D(2021, m, 1), float(m), None) for m in range(1, 10)], columns)
+    computed = spark.createDataFrame([(D(2021, 9, 1), 90.0, 0.9), (D(2021, 11, 1), 11.0, 0.5), (D(2020, 1, 1), 1.0, 0.1)],
+                                     columns)
+    got = {r["month"]: tuple(r)[1:] for r in R.splice_monthly_series(fixed, computed).collect()}
+    assert len(got) == 11 and got[D(2021, 7, 1)] == (7.0, None, "fixed", "old")
+    assert got[D(2021, 8, 1)] == (8.0, None, "fixed", "new") and got[D(2021, 9, 1)] == (9.0, None, "fixed", "new")
+    assert got[D(2021, 11, 1)] == (11.0, 0.5, "computed", "new") and got[D(2020, 1, 1)] == (1.0, 0.1, "computed", "new")
+
+
+def test_monthly_figures_cover_only_agreements_with_spend(spark):
+    fact = spark.createDataFrame([("20240101", 10.0, 40.0, 100.0), ("20240101", 5.0, 60.0, None), ("20240201", 1.0, 2.0, None),
+                                  ("20240301", None, 2.0, 0.0)],
+                                 "datekey string, total_ahorro double, total_monitoreado double, monto_transado double")
+    got = sorted(tuple(r) for r in R.monthly_figures(fact).collect())
+    assert got == [(D(2024, 1, 1), 15.0, 0.4), (D(2024, 2, 1), 1.0, None), (D(2024, 3, 1), None, None)]
+
+
+def test_legacy_sources_conform_to_one_ledger(spark):
+    goods = ("product_id long, item_name string, tender_id string, order_code string, order_date date, quantity double, "
+             "amount_clp double, unit_net double, unit_price double, benchmark double, saving_rate double, "
+             "saving_amount double")
+    line = lambda product, name, benchmark=200.0: (product, name, "T1", "OC1", D(2023, 5, 1), 2.0, 200.0, 100.0, 119.0,
+                                                   benchmark, 0.4, 162.0)
+    lines = lambda *rows: spark.createDataFrame(list(rows), goods)
+    fuel = spark.createDataFrame(
+        [("99", 7, D(2023, 5, 2), 10.0, 9000.0, 900.0, 1000.0, 0.1, 1000.0), ("95", 8, D(2023, 5, 2), 1.0, 900.0, 900.0, None, None, None),
+         ("93", 9, None, 1.0, 900.0, 900.0, 950.0, 0.053, 50.0)],
+        "fuel string, line_no long, txn_date date, litres double, amount double, paid double, list_price double, "
+        "saving_rate double, saving_amount double")
+    sources = {"computers": lines(line(1, "Laptop"), line(1, "Laptop", None)), "cleaning": lines(line(2, "Soap")),
+               "food": lines(line(None, "Rice", None)),
+               "hardware": lines(line(3, "Drill"), line(1634294, "Saw"), line(None, "Nail")),
+               "office": lines(line(4, "Desk oak"), line(5, "Chair"), line(6, None)),
+               "new_method": lines(line(7, "Tyre"), line(8, "Tyre", None)), "fuel": fuel}
+    out = R.consolidate_legacy(**sources)
+    got = sorted((r.product_name or "", r.product_id or 0, r.unit_price, r.benchmark or 0.0) for r in out.collect())
+    assert out.columns == list(R.LEGACY_COLUMNS)
+    assert got == [("", 6, 119.0, 200.0), ("Chair", 5, 119.0, 200.0), ("Desk oak", 4, 119.0, 200.0), ("Diesel", 99, 900.0, 1000.0),
+                   ("Drill", 3, 119.0, 200.0), ("Gasolina", 93, 900.0, 950.0), ("Laptop", 1, 100.0, 0.0),
+                   ("Laptop", 1, 100.0, 200.0), ("Rice", 0, 119.0, 0.0), ("Soap", 2, 119.0, 200.0), ("Tyre", 7, 119.0, 200.0)]
+    diesel = out.filter("product_id = 99").first()
+    assert tuple(diesel) == (99, "Diesel", None, "7", D(2023, 5, 2), 10.0, 9000.0, 900.0, 1000.0, 0.1, 1000.0)
+    office = R.consolidate_legacy(**sources, office_text="Desk").filter("product_id in (4, 5, 6)").collect()
+    assert [r.product_id for r in office] == [4]
 
 
 def test_harmonize_headers(spark, tmp_path):

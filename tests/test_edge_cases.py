@@ -56,6 +56,6 @@ def test_density_is_the_full_sum_with_a_far_outlier(spark):
     got = reports.savings_density(df).orderBy("point").collect()
     q1, _, q3 = statistics.quantiles(rates, n=4, method="inclusive")
     h = 0.9 * min(statistics.stdev(rates), (q3 - q1) / 1.34) * len(rates) ** -0.2
-    for r in got[::37] + got[-3:]:
+    for r in got:
         want = sum(math.exp(-0.5 * ((r.rate - x) / h) ** 2) for x in rates) / len(rates) / h / math.sqrt(2 * math.pi)
-        assert r.density == pytest.approx(want, rel=1e-6, abs=1e-300)
+        assert r.density == pytest.approx(want, rel=1e-9, abs=1e-300)

@@ -89,6 +89,31 @@ def test_short_series_repeat_their_last_price():
     assert (out[out["source"] == "forecast"]["price"] == 90.0).all()
 
 
+def test_series_get_their_own_order_back():
+    rng = np.random.default_rng(11)
+    level, trend = [0.0, 0.0], 20000.0 + 60.0 * np.arange(400) + rng.normal(0, 5, 400).cumsum()
+    for _ in range(1500):
+        level.append(0.5 * level[-1] + 0.3 * level[-2] + rng.normal())
+    ar2 = forecast.Arima(100 + np.array(level[100:]))
+    assert (ar2.d, ar2.p) == (0, 2) and ar2.coefficients[1:] == pytest.approx([0.5, 0.3], abs=0.08)
+    walk = forecast.Arima(trend)
+    assert walk.d == 1 and walk.forecast(10)[-1] - trend[-1] == pytest.approx(600, abs=60)
+    line = forecast.Arima(5.0 + 2.0 * np.arange(40))
+    assert (line.d, line.p, line.aicc) == (1, 0, None) and line.forecast(3) == pytest.approx([85, 87, 89])
+    flat = forecast.Arima(np.full(30, 7.0))
+    assert (flat.d, flat.p, flat.aicc, flat.forecast(1)[0]) == (0, 0, None, 7.0)
+
+
+def test_price_models_of_short_and_gappy_series(spark):
+    weeks = pd.date_range("2024-01-01", periods=30, freq="7D")
+    rows = [("A", "5 KG", "R", w.date(), 100.0 + 3 * k) for k, w in enumerate(weeks) if k not in (4, 5)]
+    rows += [("B", "5 KG", None, w.date(), 100.0) for w in weeks[:10]] + [("C", "5 KG", "R", w.date(), 1.0) for w in weeks[::5]]
+    df = spark.createDataFrame(rows, "brand string, model string, region string, week date, mean_price double")
+    got = sorted(tuple(r) for r in forecast.gas_price_models(df).collect())
+    assert got == [("A", "5 KG", "R", 30, 1, 0, None, pytest.approx(190.0)), ("B", "5 KG", None, 10, None, None, None, None),
+                   ("C", "5 KG", "R", 26, None, None, None, None)]
+
+
 def test_forecast_query_covers_each_series_through_the_horizon(spark, base):
     out = gas.gas_benchmark_forecast(spark, base)
     weekly = gas.gas_weekly_benchmark(spark, base)
