@@ -46,6 +46,20 @@ SUPPLIER_B_FUEL_NAMES = {
 }
 SUPPLIER_B_DROPPED_PRODUCT = "KEROSENE"
 OTHER_FUEL = "OTHER"
+
+# Fuel statement files: the columns read, and other headers that suppliers gave them.
+STATEMENT_COLUMNS = ["supplier", "station_ref", "product", "amount_text", "volume_text", "tax_id",
+                     "discount_text", "txn_date_text"]
+STATEMENT_HEADERS = {
+    "Proveedor": "supplier", "Supplier code": "supplier",
+    "EdsSAP": "station_ref", "Estacion": "station_ref",
+    "CodProdu": "product", "Producto": "product",
+    "MontoTrx": "amount_text", "Monto": "amount_text",
+    "VolTrx": "volume_text", "Litros": "volume_text",
+    "Rut": "tax_id", "Rut cliente": "tax_id",
+    "MONTO_DESC": "discount_text", "Descuento": "discount_text",
+    "Fecha": "txn_date_text", "FechaTrx": "txn_date_text",
+}
 DIESEL_CODE = "99"
 
 # Station feed: fuel keys read from the price object, and the one that is diesel.

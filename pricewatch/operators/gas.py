@@ -16,9 +16,10 @@ FLAT_COLUMNS = ["feed_row_id", "offer_index", "company_id", "company_name", "bra
                 "valid_date"]
 QUOTE_COLUMNS = ["feed_row_id", "offer_index", "brand", "model", "region", "commune_id", "price",
                  "valid_date", "week"]
-LEDGER_COLUMNS = ["item_id", "order_id", "order_date", "week", "product_id", "brand", "model",
-                  "region", "quantity", "unit_net", "unit_price", "benchmark", "saving_rate",
-                  "saving_amount"]
+LEDGER_TYPES = {"item_id": "long", "order_id": "long", "order_date": "date", "week": "date", "product_id": "long",
+                "brand": "string", "model": "string", "region": "string", "quantity": "double", "unit_net": "double",
+                "unit_price": "double", "benchmark": "double", "saving_rate": "double", "saving_amount": "double"}
+LEDGER_COLUMNS = list(LEDGER_TYPES)
 HISTORY_COLUMNS = ["company_id", "brand", "gas_type", "size", "unit", "commune_id", "region",
                    "price", "valid_date"]
 

@@ -225,27 +225,6 @@ def snapshot_history(history: DataFrame) -> DataFrame:
     return history.select("station_id", "fuel", "valid_from", "price", "seen_on")
 
 
-def merge_price_intervals(flat: DataFrame) -> DataFrame:
-    """Type-2 price intervals from snapshots in load order.
-
-    Per key and load day the last snapshot's price counts. A new key opens an
-    interval; the same price as the open interval extends its ``last_seen``; a
-    different price opens a new interval; days without the key change nothing.
-    """
-    daily = (flat.groupBy(*CHANGE_KEY, "load_date")
-             .agg(F.max_by("price", "snapshot_id").alias("price")))
-    w = Window.partitionBy(*CHANGE_KEY).orderBy("load_date")
-    islands = (daily.withColumn("prev", F.lag("price").over(w))
-               .withColumn("opens", F.when(F.col("prev").isNull() | (F.col("prev") != F.col("price")), 1)
-                           .otherwise(0))
-               .withColumn("interval", F.sum("opens").over(
-                   w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    return (islands.groupBy(*CHANGE_KEY, "interval")
-            .agg(F.first("price").alias("price"), F.min("load_date").alias("first_seen"),
-                 F.max("load_date").alias("last_seen"))
-            .select(*CHANGE_KEY, "price", "first_seen", "last_seen"))
-
-
 def daily_price_panel(history: DataFrame, band=config.LIST_PRICE_BAND) -> DataFrame:
     """Dense daily list price per station and fuel.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pricewatch import config
 from pricewatch.operators import fuel as FU
 from pricewatch.operators import history as H
+from pricewatch.operators import intervals as IV
 from pricewatch.session import fresh_path, read_table
-from pricewatch.sources import files
+from pricewatch.sources import drifting, files
 
 
 def station_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -92,9 +93,18 @@ def backfill_valid_time(spark: SparkSession, base: str,
                                  H.staged_changes(station_feed(spark, base)), since)
 
 
-def merge_price_intervals(spark: SparkSession, base: str) -> DataFrame:
-    """Type-2 price intervals built from the snapshots in load order."""
-    return H.merge_price_intervals(station_feed(spark, base))
+def merge_price_intervals(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Type-2 price intervals, stored under ``target`` and extended by each load of snapshots.
+
+    What has landed is merged in two loads, a backlog and the days since; a rerun with the
+    same ``target`` merges only load dates that are new.
+    """
+    target = target or fresh_path(spark, "price-intervals")
+    flat = station_feed(spark, base)
+    backlog = flat.select(F.percentile_approx("load_date", 0.9)).scalar()
+    IV.merge_snapshots(flat.filter(F.col("load_date") <= backlog), target)
+    IV.merge_snapshots(flat, target)
+    return IV.read_intervals(spark, target)
 
 
 def snapshot_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -120,6 +130,18 @@ def normalize_fuel_statements(spark: SparkSession, base: str) -> DataFrame:
     return FU.normalize_fuel_statements(statements(spark, base))
 
 
+def load_statement_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Purchases in a folder of supplier statement files, whose headers and columns drift.
+
+    Stores under ``target`` (a fresh folder by default) the files that lack a column, with what
+    they lack. A file without discounts has none.
+    """
+    rows, rejected = drifting.scan_drifting_text(spark, folder, config.STATEMENT_COLUMNS, config.STATEMENT_HEADERS,
+                                                 optional=["discount_text"])
+    files.replace_table(rejected, f"{target or fresh_path(spark, 'statement-files')}/rejected_files")
+    return FU.union_fuel_statements([FU.normalize_fuel_statements(rows)])
+
+
 def clean_numeric_text(spark: SparkSession, base: str) -> DataFrame:
     """Statement amounts and volumes read from locale text."""
     return FU.clean_numeric_text(statements(spark, base))

@@ -12,7 +12,7 @@ from pricewatch.operators import forecast as FC
 from pricewatch.operators import gas as GA
 from pricewatch.plans.goods import order_lines
 from pricewatch.session import fresh_path, read_table
-from pricewatch.sources import files
+from pricewatch.sources import drifting, files
 
 
 def feed(spark: SparkSession, base: str) -> DataFrame:
@@ -65,6 +65,18 @@ def gas_monthly_savings(spark: SparkSession, base: str, target: str | None = Non
     return files.store_by_period(ledger, target or fresh_path(spark, "gas-savings"), "month").drop("month")
 
 
+def stack_monthly_ledgers(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                          target: str | None = None) -> DataFrame:
+    """Gas ledgers stored by month in changing layouts, stacked on the columns they share.
+
+    Takes lines from ``start`` through ``end``. Stores the unreadable files' names and errors
+    under ``target`` (a fresh folder by default).
+    """
+    rows, unreadable = drifting.stack_ledgers(spark, folder, GA.LEDGER_TYPES, start=start, end=end)
+    files.replace_table(unreadable, f"{target or fresh_path(spark, 'ledger-files')}/unreadable_files")
+    return rows
+
+
 def gas_savings_with_forecast(spark: SparkSession, base: str, discount: float = 0.0) -> DataFrame:
     """Gas savings ledger priced with projected benchmarks where a week has no quote.
 

@@ -11,6 +11,7 @@ from pricewatch.operators import fuel as FU
 from pricewatch.operators import gas as GA
 from pricewatch.operators import goods as G
 from pricewatch.operators import history as H
+from pricewatch.operators import intervals as IV
 from pricewatch.operators import orders as O
 from pricewatch.operators import quotes as Q
 from pricewatch.operators import reports as R
@@ -281,7 +282,7 @@ def test_type2_intervals(spark):
     data = [(1, D(2024, 1, 1), "a", "93", 10.0), (2, D(2024, 1, 1), "b", "93", 20.0), (3, D(2024, 1, 1), "c", "93", 30.0),
             (4, D(2024, 1, 2), "a", "93", 10.0), (5, D(2024, 1, 2), "b", "93", 21.0), (6, D(2024, 1, 2), "d", "93", 5.0)]
     flat = spark.createDataFrame(data, "snapshot_id long, load_date date, station_id string, fuel string, price double")
-    out = H.merge_price_intervals(flat)
+    out = IV.extend_intervals(spark.createDataFrame([], IV.STORED_SCHEMA), flat)
     assert out.count() == 5
     assert rows(out.filter("station_id = 'a'"), "first_seen", "last_seen") == [(D(2024, 1, 1), D(2024, 1, 2))]
 

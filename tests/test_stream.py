@@ -75,6 +75,17 @@ def test_history_does_not_depend_on_batches(spark, tmp_path, order):
     assert found == sorted(r.price for r in S.batch_equivalent(history, snapshots).collect()) == [900.0, 910.0]
 
 
+def test_batch_reads_only_the_buckets_of_its_stations(spark, tmp_path, capsys):
+    hist = str(tmp_path / "history")
+    S.seed_history(read_table(spark, data_dir("sf0.01"), "price_history"), hist)
+    whole, _ = S.stored_history(spark, hist)
+    bucket = whole.first().bucket
+    start, _ = S.stored_history(spark, hist, [bucket])
+    assert whole.count() > start.count() == whole.filter(F.col("bucket") == bucket).count() > 0
+    start.explain("formatted")
+    assert "PartitionFilters" in (plan := capsys.readouterr().out) and "bucket" in plan.split("PartitionFilters")[1][:200]
+
+
 def test_archive_round_trips_bodies(spark):
     base = data_dir("sf0.01")
     out = fuel.archive_raw_feed(spark, base)
