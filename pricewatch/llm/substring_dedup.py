@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.repeats import NO_ID, covered, repeated_windows, text_mark
+from pricewatch.llm.repeats import NO_ID, covered, repeated_windows
 from pricewatch.session import read_table
 
 
@@ -67,7 +67,7 @@ class SuffixAutomaton:
 
 def matching_windows(length: int):
     """Solver for contested passages: stream each document through the shard before it."""
-    def solve(anchor, ids, place, pieces):
+    def solve(anchor, ids, marks, place, pieces):
         out, row, total = [], 0, len(pieces)
         while row < total:
             end = row
@@ -98,7 +98,7 @@ def _drop(length: int):
             for i, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
                 sequence, ranges = text.split(), []
                 if places[i].is_valid:
-                    start, end = covered(places[i].values.to_numpy(), text_mark(text), length)
+                    start, end = covered(places[i].values.to_numpy(), length)
                     ranges = list(zip(start.tolist(), end.tolist()))
                 counts.append(len(sequence))
                 edges = [0, *(x for r in ranges for x in r), len(sequence)]
@@ -120,7 +120,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     ``kept`` (the remaining words, joined by one space) and ``spans`` (the maximal removed
     word ranges, ends exclusive). Other input columns are not returned, so none can clash.
     A null or blank text has no words; a null id counts as the smallest; rows with the same
-    id never remove each other; an empty table gives an empty one.
+    id never remove each other; a text of any length is searched as a whole by one task; an
+    empty table gives an empty one.
     """
     keyed = docs.select(F.coalesce(F.col(id_column), F.lit(NO_ID)).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))

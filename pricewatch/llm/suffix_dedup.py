@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.llm.blocks import PrefixHash, byte_tokens
-from pricewatch.llm.repeats import NO_ID, covered, repeated_windows, text_mark, unpack
+from pricewatch.llm.repeats import LEAD_BITS, NO_ID, covered, repeated_windows, unpack
 from pricewatch.session import read_table
 
 _CHECKED = 1 << 16
@@ -85,15 +85,15 @@ class SuffixOrder:
 
 def earlier_windows(length: int):
     """Solver for contested passages: sort their suffixes, mark all but the first of equals."""
-    def solve(anchor, ids, place, pieces):
-        _, start, lead, count = unpack(place)
+    def solve(anchor, ids, marks, place, pieces):
+        _, lead, count = unpack(place)
         data = np.frombuffer(b"".join(pieces), np.uint8)
         offset = np.cumsum([0] + [len(p) for p in pieces])[:-1]
         row = np.repeat(np.arange(len(pieces)), count)
         window = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         # Equal windows lie equally far before their anchor: each distance sorts apart.
         new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-        slot = (np.cumsum(new)[row] << 8) | (lead[row] - window + 128)
+        slot = (np.cumsum(new)[row] << (LEAD_BITS + 1)) | (lead[row] - window + (1 << LEAD_BITS))
         order = np.argsort(slot, kind="stable")
         row, window, slot = row[order], window[order], slot[order]
         suffix = offset[row] + window
@@ -108,7 +108,7 @@ def earlier_windows(length: int):
         # A repeated row of the table is the same place, not a later one.
         first = np.maximum.accumulate(np.where(later, 0, np.arange(len(found))))
         a, b = row[index], row[index[first]]
-        later &= (ids[a] != ids[b]) | (place[a] != place[b])
+        later &= (ids[a] != ids[b]) | (marks[a] != marks[b]) | (place[a] != place[b])
         a, w = a[later], window[index[later]]
         return a, w, np.ones(len(a), np.int64)
     return solve
@@ -121,7 +121,7 @@ def _drop(length: int):
             for i, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
                 ranges = []
                 if places[i].is_valid:
-                    start, end = covered(places[i].values.to_numpy(), text_mark(text), length)
+                    start, end = covered(places[i].values.to_numpy(), length)
                     ranges = list(zip(start.tolist(), end.tolist()))
                 edges = [0, *(x for r in ranges for x in r), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -143,7 +143,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
     number) and ``spans`` (the maximal removed byte ranges, ends exclusive). Other input
     columns are not returned, so none can clash. A null or empty text keeps zero bytes and
     has no spans; a null id counts as the smallest; rows that repeat both id and text are
-    one document and do not remove each other; an empty table gives an empty one.
+    one document and do not remove each other, other rows of one id are ordered by a hash of
+    their text; a text of any length is searched as a whole by one task, which needs some 65
+    times its size; an empty table gives an empty one.
     """
     keyed = docs.select(F.coalesce(F.col(id_column), F.lit(NO_ID)).cast("long").alias("id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))

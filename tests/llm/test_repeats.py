@@ -105,6 +105,33 @@ def test_repeated_rows_and_null_ids(spark):
     assert remove_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_rows_without_ids_keep_their_own_text(spark):
+    rng = random.Random(9)
+    line = lambda: "".join(rng.choice("abcdefgh ") for _ in range(260))
+    shared = line()
+    texts = [line() for _ in range(1500)] + [shared + line() for _ in range(500)]
+    df = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(7)
+    got = {bytes(r.kept): r.spans for r in remove_repeated_bytes(df).collect()}
+    assert all(got[t.encode()] == [] for t in texts[:1500])
+    cut = [spans for spans in got.values() if spans]
+    assert len(got) == 2000 and len(cut) == 499 and all(s[0].start == 0 and s[0].end >= 260 for s in cut)
+
+
+def test_long_windows(spark):
+    rng = random.Random(4)
+    line = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = line(900)
+    texts = [line(50) + shared + line(40), shared[:299], line(10) + shared[100:500] + line(700), shared, line(3_000_000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in remove_repeated_bytes(df, length=300).collect()}
+    raw = [(i, t.encode()) for i, t in enumerate(texts[:4])]
+    for (i, text), gone in zip(raw, plain(raw, 300, False)):
+        assert bytes(got[i].kept) == bytes(b for k, b in enumerate(text) if k not in gone)
+    assert got[4].n_kept == 3_000_000
+    with pytest.raises(ValueError, match="at most"):
+        remove_repeated_bytes(df, length=40_000)
+
+
 def test_suffix_sort_and_automaton_against_plain_python():
     rng = random.Random(1)
     text = bytes(rng.choice(b"ab") for _ in range(600))
