@@ -1,6 +1,7 @@
 """Learnt operators: held-out accuracy, exact strict patterns, exact token round trips."""
 
 import os
+import time
 import random
 import re
 import zlib
@@ -119,6 +120,14 @@ def test_numbers_that_follow_each_other(spark):
         assert [f"{s.kind}:{text[s.start:s.end]}" for s in r.spans] == found
 
 
+def test_time_grows_with_the_length_of_a_text(spark):
+    docs = spark.createDataFrame([(1, "call 555-123-4567 or 4539 1488 0343 6467, +1 555 123 4567; " * 20_000)],  # made-up data
+                                 "doc_id long, text string")  # 1.2 million characters
+    began = time.monotonic()
+    spans = personal_data(docs, fit_selector(table(spark, "sf0.01", "documents"))).first().spans
+    assert len(spans) >= 40_000 and time.monotonic() - began < 90
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(0).integers(0, 16, (4000, 3))
     y = ((x[:, 0] > 7) ^ (x[:, 1] > 3)).astype(float)
