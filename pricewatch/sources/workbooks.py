@@ -106,16 +106,13 @@ def decode_workbooks(batches: Iterator[pd.DataFrame], columns: list[str],
     lookup.update({_normalize_header(c): c for c in columns})
     out_cols = ["source_file", "row_number", *columns, "load_error"]
     for batch in batches:
-        records = []
         for path, content in zip(batch["path"], batch["content"]):
             name = path.rsplit("/", 1)[-1]
+            records = []
             try:
                 rows = read_first_sheet(bytes(content))
-                if not rows:
-                    continue
-                header = rows[0]
                 positions: dict[str, int] = {}
-                for i, h in enumerate(header):
+                for i, h in enumerate(rows[0] if rows else []):
                     canon = lookup.get(_normalize_header(h))
                     if canon is not None and canon not in positions:
                         positions[canon] = i
@@ -128,8 +125,8 @@ def decode_workbooks(batches: Iterator[pd.DataFrame], columns: list[str],
             except Exception as exc:
                 rec = {"source_file": name, "row_number": None, "load_error": f"{type(exc).__name__}: {exc}"}
                 rec.update({c: None for c in columns})
-                records.append(rec)
-        yield pd.DataFrame.from_records(records, columns=out_cols)
+                records = [rec]
+            yield pd.DataFrame.from_records(records, columns=out_cols)
 
 
 def read_workbooks(spark: SparkSession, path: str, columns: Iterable[str],
