@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch import config
@@ -55,15 +55,6 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def capture_order(keep: str = "first"):
-    """Which capture wins within a product, shop and link: earliest (or latest),
-    then the lower price, NULL prices last."""
-    if keep not in ("first", "last"):
-        raise ValueError("keep must be 'first' or 'last'")
-    time_order = F.col("captured_at").asc() if keep == "first" else F.col("captured_at").desc()
-    return [time_order, F.col("price").asc_nulls_last()]
-
-
 def keep_one_capture(scanned: DataFrame, keep: str = "first") -> DataFrame:
     """One capture per (report_date, product, shop, link); NULL keys form a group.
 
@@ -127,13 +118,22 @@ def quarantine_outliers(quotes: DataFrame, lo: float = config.OUTLIER_LIMITS[0],
         F.col("s.review").alias("review"))
 
 
-def ranked_captures(scanned: DataFrame, keep: str = "first") -> DataFrame:
-    """Distinct rows with their copy count and their rank among repeat captures."""
-    cols = scanned.columns
-    distinct = scanned.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    tie_break = [F.col(c).asc_nulls_last() for c in cols if c not in CAPTURE_KEY + ["captured_at", "price"]]
-    w = Window.partitionBy(*CAPTURE_KEY).orderBy(*capture_order(keep), *tie_break)
-    return distinct.withColumn("capture_rank", F.row_number().over(w))
+def chosen_captures(quotes: DataFrame, keep: str = "first") -> DataFrame:
+    """The whole row of the capture that ``keep_one_capture`` chooses per product, shop and link.
+
+    Captures equal in time and price are told apart by their other columns. An aggregation
+    like there, so that many captures of one link are reduced before they meet in a task.
+    """
+    if keep not in ("first", "last"):
+        raise ValueError("keep must be 'first' or 'last'")
+    rest = [c for c in quotes.columns if c not in [*CAPTURE_KEY, "captured_at", "price"]]
+    if keep == "first":
+        nulls_last = [x for c in ["price", *rest] for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+        pick = F.min(F.struct("captured_at", *nulls_last))
+    else:
+        pick = F.max(F.struct("captured_at", (-F.col("price")).alias("_low"), *rest, "price"))
+    return (quotes.groupBy(*CAPTURE_KEY).agg(pick.alias("_pick"))
+            .select(*[c if c in CAPTURE_KEY else F.col(f"_pick.{c}").alias(c) for c in quotes.columns]))
 
 
 def score_captures(valid: DataFrame, limits: tuple[float, float] = config.OUTLIER_LIMITS,
@@ -160,22 +160,20 @@ def tag_cleaning_stages(scanned: DataFrame, blocked: Iterable[str] = (),
 
     ``copies`` is how many input rows the distinct row stands for; all but one of
     them are exact duplicates. Stages run in order: duplicates, repeat captures,
-    invalid quotes, outlier products. The ranked captures are written once, so that
-    the product means and everything read from the result share one pass over the quotes.
+    invalid quotes, outlier products. The distinct rows, the chosen captures and the result
+    are written once each, so that no reader computes them again.
     ``bundles`` and ``accessories`` are those of ``sum_bundle_prices`` and
     ``add_accessory_prices``.
     """
-    ranked = materialize(ranked_captures(scanned, keep), "ranked-quotes")
-    scored = score_captures(ranked.filter((F.col("capture_rank") == 1) & valid_quote(blocked)),
-                            limits, bundles, accessories)
-    removed_early = (ranked
-                     .withColumn("stage", F.when(F.col("capture_rank") > 1, "repeat_captures")
-                                 .when(~valid_quote(blocked), "invalid"))
-                     .filter(F.col("stage").isNotNull())
+    distinct = materialize(scanned.groupBy(*scanned.columns).agg(F.count(F.lit(1)).alias("copies")), "distinct-quotes")
+    chosen = materialize(chosen_captures(distinct, keep), "chosen-quotes")
+    scored = score_captures(chosen.filter(valid_quote(blocked)), limits, bundles, accessories)
+    removed_early = (distinct.subtract(chosen).withColumn("stage", F.lit("repeat_captures"))
+                     .unionByName(chosen.filter(~valid_quote(blocked)).withColumn("stage", F.lit("invalid")))
                      .withColumn("mean_price", F.lit(None).cast("double"))
                      .withColumn("deviation", F.lit(None).cast("double")))
     keep_cols = scanned.columns + ["copies", "stage", "mean_price", "deviation"]
-    return scored.select(*keep_cols).unionByName(removed_early.select(*keep_cols))
+    return materialize(scored.select(*keep_cols).unionByName(removed_early.select(*keep_cols)), "tagged-quotes")
 
 
 def clean_quotes(scanned: DataFrame, blocked: Iterable[str] = (), keep: str = "first",
@@ -186,7 +184,7 @@ def clean_quotes(scanned: DataFrame, blocked: Iterable[str] = (), keep: str = "f
     Same rows as the 'kept' stage of ``tag_cleaning_stages``, without computing the
     removed rows: only the valid captures are written and scored.
     """
-    valid = ranked_captures(scanned, keep).filter((F.col("capture_rank") == 1) & valid_quote(blocked))
+    valid = chosen_captures(scanned, keep).filter(valid_quote(blocked))
     scored = score_captures(materialize(valid, "valid-quotes"), limits, bundles, accessories)
     return scored.filter(F.col("stage") == "kept").withColumn("category", F.trim("category"))
 
@@ -197,7 +195,7 @@ def bundle_priced_quotes(scanned: DataFrame, bundles: DataFrame, accessories: Da
     Adds ``quoted_price``, the price before, and ``adjustment``: 'bundle', 'accessory' or
     'none'. The other columns are those of ``score_captures``.
     """
-    valid = ranked_captures(scanned).filter((F.col("capture_rank") == 1) & valid_quote())
+    valid = chosen_captures(scanned).filter(valid_quote())
     valid = materialize(valid, "valid-quotes").withColumn("quoted_price", F.col("price"))
     known = bundles.select("product_code").distinct().withColumn("is_bundle", F.lit(True))
     # Valid prices are positive, so an accessory with quotes always raises its parent's price.

@@ -6,9 +6,10 @@ import math
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricewatch.functions import columns as C
-from pricewatch.operators import gas, history, reports
+from pricewatch.operators import gas, history, quotes, reports
 
 
 def test_malformed_fuel_entry_keeps_the_other_fuels(spark):
@@ -59,3 +60,15 @@ def test_density_is_the_full_sum_with_a_far_outlier(spark):
     for r in got:
         want = sum(math.exp(-0.5 * ((r.rate - x) / h) ** 2) for x in rates) / len(rates) / h / math.sqrt(2 * math.pi)
         assert r.density == pytest.approx(want, rel=1e-9, abs=1e-300)
+
+
+def test_chosen_capture_is_the_earliest_or_latest_and_cheapest(spark):
+    early, late = dt.datetime(2024, 1, 3, 8), dt.datetime(2024, 1, 3, 9)
+    rows = [(1, early, None, "a"), (1, early, 5.0, None), (1, early, 5.0, "b"), (1, late, 9.0, "a"), (1, late, 7.0, "a"),
+            (1, late, None, "z"), (None, late, None, None), (None, late, None, None)]
+    captures = spark.createDataFrame(rows, "store_id long, captured_at timestamp_ntz, price double, store_name string") \
+        .selectExpr("*", "date'2024-01-07' report_date", "7L product_code", "cast(null as string) product_url")
+    for keep, want in (("first", (1, early, 5.0, "b")), ("last", (1, late, 7.0, "a"))):
+        got = quotes.chosen_captures(captures, keep).orderBy(F.desc("store_id"))
+        assert got.columns == captures.columns
+        assert [tuple(r)[:4] for r in got.collect()] == [want, (None, late, None, None)]
