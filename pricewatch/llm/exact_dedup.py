@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.session import read_table
+from pricewatch.llm.groups import with_group
+from pricewatch.session import materialize, read_table
 
 #: The filter never outgrows this many bits (16 MB), whatever the input: beyond a few
 #: hundred million rows it only lets more rows through to the shuffle.
@@ -60,9 +61,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     digest = F.sha2(F.col("text").cast("binary"), 256)
     single = marked.where("not repeats").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), digest.alias("text_sha256"))
-    shuffled = marked.where("repeats").select("id", digest.alias("text_sha256"))
-    groups = shuffled.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = shuffled.join(groups, "text_sha256").select("id", "keep_id", "group_size", "text_sha256")
+    repeated = materialize(marked.where("repeats").select("id", digest.alias("text_sha256")), "repeated-texts")
+    groups = materialize(repeated.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")),
+                         "text-groups")
+    grouped = with_group(repeated, groups, "text_sha256", "group_size").select("id", "keep_id", "group_size", "text_sha256")
     return single.unionByName(grouped).select(
         F.col("id").alias(id_column), "keep_id", "group_size", F.expr("id <=> keep_id").alias("kept"), "text_sha256")
 

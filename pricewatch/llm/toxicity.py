@@ -113,11 +113,12 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, featu
 
 
 def fit_severity(docs: DataFrame, grades: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 fit_rows: int = FIT_ROWS) -> SeverityModel:
+                 fit_rows: int = FIT_ROWS, most_features: int = FEATURES) -> SeverityModel:
     """Fit on at most ``fit_rows`` graded documents; ``grades`` has the id and ``grade``.
 
-    Only words that toxic and clean rows use unequally, beyond chance, become features. If
-    all toxic rows have one grade, those with more such words than most are graded 2.
+    Only words that toxic and clean rows use unequally, beyond chance, become features, the
+    most telling ``most_features`` of them. If all toxic rows have one grade, those with more
+    such words than most are graded 2, so severity is the amount of toxic words, not their share.
     """
     known = grades.where("grade is not null").select(F.col(id_column).alias("id"), F.col("grade").cast("int"))
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
@@ -132,7 +133,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, id_column: str = "doc_id",
                .agg(F.count("*").alias("n"), F.count_if(F.col("grade") > 0).alias("bad"))
                .withColumn("z", (F.col("bad") - F.col("n") * share) / spread)
                .where((F.col("n") >= LEAST_ROWS) & (F.abs("z") >= LEAST_Z))
-               .orderBy(F.abs("z").desc(), "word").limit(FEATURES).select("word", "z").collect())
+               .orderBy(F.abs("z").desc(), "word").limit(most_features).select("word", "z").collect())
     telling.sort()
     features = np.array([r.word for r in telling], np.int64)
     toxic = np.array([r.z > 0 for r in telling], bool)
@@ -152,7 +153,8 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "te
     """Add ``severity`` (expected grade) and ``toxic`` (grade 1 or worse is the likelier).
 
     Columns of these names are replaced. Null and empty texts have the severity of a text
-    without any telling word; every row keeps its place, repeated or not.
+    without any telling word; every row keeps its place, repeated or not. Very long texts are
+    read whole, in blocks. An empty table gives an empty one.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

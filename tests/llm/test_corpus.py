@@ -11,6 +11,7 @@ import xxhash
 from pricewatch.llm.components import connected_components
 from pricewatch.llm.decontaminate import benchmark_overlap, contaminated_documents
 from pricewatch.llm.exact_dedup import exact_duplicate_documents, exact_duplicates
+from pricewatch.llm.groups import with_group
 from pricewatch.llm.mixing import cycled_weights, documents_mixed, mix_sources
 from pricewatch.llm.simhash import near_duplicate_documents, near_duplicates
 
@@ -57,6 +58,15 @@ def test_exact_duplicates_odd_rows(spark):
     assert exact_duplicates(df.limit(0)).count() == 0
 
 
+def test_large_groups_are_joined_where_they_are(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id < 2000, 'hot', cast(id div 2 as string)) key")
+    groups = rows.groupBy("key").count()
+    joined = with_group(rows, groups, "key", "count")
+    assert joined.count() == 6000 and joined.where("count = 2000").count() == 2000
+    assert joined.where("key != 'hot' and count != 2").count() == 0
+    assert with_group(rows.limit(0), groups.limit(0), "key", "count").count() == 0
+
+
 def plain_print(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]+", lambda m: m[0].lower(), (text or "").encode()))
     parts = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -47,6 +47,26 @@ def test_ordinal_weights_serve_all_thresholds():
     assert weights[1] > weights[0] > 1 > abs(weights[2]) and thresholds[0] < thresholds[1]
 
 
+def test_severity_rises_with_toxic_words(spark):
+    # Made-up texts: "vile" and "foul" stand in for toxic words, of which labelled texts hold one or four.
+    rng = np.random.default_rng(1)
+    clean = [f"word{i}" for i in range(300)]
+
+    def text(size, toxic):
+        return " ".join([*rng.choice(clean, size - toxic), *rng.choice(["vile", "foul", "rotten", "filthy"], toxic, replace=False)])
+
+    rows = [(i, text(40, 0), 0) for i in range(200)]
+    rows += [(200 + i, text(40, 4 if i % 3 == 0 else 1), 1) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = fit_severity(docs.drop("grade"), docs.select("doc_id", "grade"))
+    assert len(model.thresholds) == 2 and model.thresholds[0] < model.thresholds[1]
+    tests = spark.createDataFrame([(0, "word1 word2"), (1, "word1 vile"), (2, "vile foul rotten filthy"),
+                                   (3, "word1 word2 " * 400_000)], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_severity(tests, model).collect()}
+    assert got[0].severity < got[1].severity < got[2].severity and got[2].toxic
+    assert not got[0].toxic and not got[3].toxic
+
+
 def test_toxicity_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1.0), (2, "", 2.0), (2, "", 2.0), (None, "you é " * 9, 3.0)],
                                  "doc_id long, text string, severity double")
