@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.llm.components import connected_components
+from pricewatch.llm.groups import with_group
 from pricewatch.session import materialize, read_table
 
 SEED = 42
@@ -104,7 +105,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, id_column:
     """
     prints = materialize(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
                          .mapInArrow(_fingerprints(shingle), "id long, print long"), "fingerprints")
-    firsts = prints.groupBy("print").agg(F.min("id").alias("first"))
+    firsts = materialize(prints.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("size")), "distinct-prints")
     # Of 2 * bits blocks, at least bits stay equal between fingerprints within that distance.
     edges = [round(64 * k / (2 * bits)) for k in range(2 * bits + 1)]
     blocks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges[:-1], edges[1:])]
@@ -116,8 +117,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, id_column:
     linked = firsts.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left") \
         .withColumn("root", F.coalesce("root", "print"))
     named = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = linked.join(named, "root").select("print", "component_id")
-    return prints.join(members, "print").select(
+    members = materialize(linked.join(named, "root").select("print", "component_id", "size"), "grouped-prints")
+    return with_group(prints, members, "print", "size").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
