@@ -2,7 +2,7 @@
 
 Strict patterns with their checks always count. High-recall generators also propose number
 groups and spelled-out addresses in any writing. Trees score these by format and context,
-having learnt on a sample which candidates strict patterns confirm; the marks that define a
+having learnt from all texts which candidates strict patterns confirm; the marks that define a
 strict pattern are not among the features, so the same data in another writing scores alike.
 """
 
@@ -17,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.boosting import BoostedTrees
-from pricewatch.llm.samples import sampled_rows
-from pricewatch.session import read_table
+from pricewatch.llm.boosting import BoostedTrees, feature_rows
+from pricewatch.session import materialize, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents and candidates that the trees are fitted on at most.
-FIT_ROWS, FIT_CANDIDATES = 5_000, 20_000
 #: Share of selected candidates that strict patterns must confirm on the held-back half.
 PRECISION = 0.95
+#: Thresholds that are tried, at equal distances from 0 to 1; a power of two, so that they are exact.
+THRESHOLDS = 1 << 12
+#: Examples that a task hands on at once.
+EXAMPLES = 20_000
 #: Place of the card checksum among the features.
 LUHN = 8
 
@@ -151,9 +152,16 @@ def confirmed(text: str, span: Span, strict: dict[str, list[tuple[int, int]]]) -
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates of texts (columns: held, text) with their features, and whether strict patterns confirm them."""
+    rows, labels, sides = [], [], []
+
+    def listed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(sides, pa.bool_()), pa.array(rows, pa.list_(pa.int8())),
+                                           pa.array(labels, pa.bool_())], ["held", "features", "label"])
+
     for batch in batches:
-        rows, labels, owners = [], [], []
-        for owner, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for held, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py()
             found = strict_spans(text)
             strict = {kind: [(s, e) for s, e, k in found if k == kind] for kind in KINDS}
             for span in candidates(text):
@@ -164,33 +172,47 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if label and span[2] == "card":  # with a digit mistaken it would be none
                     rows.append([0 if i == LUHN else v for i, v in enumerate(rows[-1])])
                     labels.append(False)
-            owners += [owner] * (len(rows) - len(owners))
-        yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(rows, pa.list_(pa.int64())),
-                                          pa.array(labels, pa.bool_())], ["owner", "features", "label"])
+                sides += [held] * (len(rows) - len(sides))
+                if len(rows) >= EXAMPLES:
+                    yield listed()
+                    rows, labels, sides = [], [], []
+    yield listed()
 
 
-def fit_selector(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"):
+def _least_chance(held: DataFrame, trees: BoostedTrees) -> float | None:
+    """The lowest threshold above which enough of all held-back examples are confirmed."""
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                place = (trees.predict(feature_rows(batch.column(0))) * THRESHOLDS).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(place), *batch.columns[1:]], ["place", "label", "n"])
+
+    right = F.sum(F.when(F.col("label"), F.col("n")).otherwise(0))
+    found = (held.select("features", "label", "n").mapInArrow(placed, "place int, label boolean, n long")
+             .groupBy("place").agg(right, F.sum("n")).collect())
+    place, right, n = np.array(sorted(found, reverse=True), np.int64).reshape(-1, 3).T
+    precise = np.flatnonzero(np.cumsum(right) >= PRECISION * np.cumsum(n))
+    return float(place[precise[-1]]) / THRESHOLDS if len(precise) else None
+
+
+def fit_selector(docs: DataFrame, text_column: str = "text"):
     """Trees and the threshold at which they are precise enough; None without examples.
 
-    Half of the sampled documents train the trees, the others set the threshold.
+    All candidates of all texts are examples: those of one half of the texts train the trees,
+    those of the other set the threshold. Copies of a text are in the same half.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    sample = (sampled_rows(texts, texts.select("id"), "id", FIT_ROWS)
-              .select(F.xxhash64("text").alias("owner"), "text")
-              .mapInArrow(_examples, "owner long, features array<long>, label boolean")
-              .orderBy("owner", "features", "label").limit(FIT_CANDIDATES).toArrow())
-    y = sample.column("label").to_numpy().astype(float)
-    if not 0 < y.sum() < len(y):
-        return None
-    x = sample.column("features").combine_chunks().flatten().to_numpy().reshape(len(y), -1)
-    held = sample.column("owner").to_numpy() % 2 == 1  # copies of a text are on the same side
-    if held.all() or not 0 < y[~held].sum() < (~held).sum():
+    text = F.coalesce(text_column, F.lit(""))
+    held = F.pmod(F.xxhash64(text), F.lit(2)) == 1
+    examples = materialize(docs.select(held.alias("held"), text.alias("text"))
+                           .mapInArrow(_examples, "held boolean, features array<tinyint>, label boolean")
+                           .groupBy("held", "features", "label").agg(F.count("*").alias("n")), "personal-data-examples")
+    training = examples.where("not held")
+    right, n = training.agg(F.sum(F.when(F.col("label"), F.col("n")).otherwise(0)), F.sum("n")).first()
+    if not right or right == n:
         return None
-    trees = BoostedTrees().fit(x[~held], y[~held])
-    chance = trees.predict(x[held])
-    order = np.argsort(-chance, kind="stable")
-    precise = np.flatnonzero(np.cumsum(y[held][order]) >= PRECISION * np.arange(1, len(order) + 1))
-    return (trees, max(0.5, float(chance[order[precise[-1]]]))) if len(precise) else None
+    trees = BoostedTrees().fit_table(training, right / n)
+    least = _least_chance(examples.where("held"), trees)
+    return None if least is None else (trees, max(0.5, least))
 
 
 def personal_data(docs: DataFrame, selector=None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -8,6 +8,8 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -140,6 +142,27 @@ def test_numbers_that_follow_each_other(spark):
         assert [f"{s.kind}:{text[s.start:s.end]}" for s in r.spans] == found
 
 
+def test_selector_learns_from_every_text(spark):
+    # Made-up data: of many texts only a few hold numbers, and these come last in the order of hashed ids.
+    texts = spark.range(12_000).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.xxhash64("id"))).alias("no"))
+    numbers = F.when(F.col("no") % 2 == 0, F.concat(F.lit("call +49 30 1234"), F.col("no"))).otherwise(
+        F.concat(F.lit("order id 1234-"), F.col("no")))
+    docs = texts.select("doc_id", F.when(F.col("no") > 11_000, numbers).otherwise("no numbers").alias("text"))
+    selector = fit_selector(docs)
+    odd = spark.createDataFrame([(1, "call 0049 30 123411"), (2, "order id 1234-11")], "doc_id long, text string")
+    assert selector is not None and [len(r.spans) for r in personal_data(odd, selector).orderBy("doc_id").collect()] == [1, 0]
+
+
+def test_trees_fit_tables_like_arrays(spark):
+    x = np.random.default_rng(2).integers(0, 16, (600, 3))
+    y = (x[:, 0] + x[:, 2] > 14).astype(float)
+    n = np.arange(600) % 3 + 1
+    rows = spark.createDataFrame([(a, bool(b), int(c)) for a, b, c in zip(x.tolist(), y, n)], "features array<tinyint>, label boolean, n long")
+    found = BoostedTrees(trees=4).fit_table(rows.repartition(5), float((y * n).sum() / n.sum()))
+    plain = BoostedTrees(trees=4).fit(np.repeat(x, n, axis=0), np.repeat(y, n))
+    assert (found.predict(x) == plain.predict(x)).all()
+
+
 def test_time_grows_with_the_length_of_a_text(spark):
     docs = spark.createDataFrame([(1, "call 555-123-4567 or 4539 1488 0343 6467, +1 555 123 4567; " * 20_000)],  # made-up data
                                  "doc_id long, text string")  # 1.2 million characters
