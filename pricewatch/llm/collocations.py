@@ -33,6 +33,8 @@ LONGEST = 4
 SHARD_WORDS = 1 << 21
 #: Phrase counts that one merge takes on average, over all shards.
 MERGED_COUNTS = 1 << 21
+#: Words whose phrases a task numbers at once, and the upper bits by which it deals them into parts.
+BLOCK_WORDS, PART_BITS = 1 << 17, 3
 UNKNOWN = "und"
 
 _BREAK = np.zeros(256, bool)
@@ -146,10 +148,12 @@ class Permutation:
 def summed(high: np.ndarray, low: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct numbers in order, with the sum of their counts."""
     order = np.argsort(high)
-    same = high[order][1:] == high[order][:-1]
-    if (same & (low[order][1:] != low[order][:-1])).any():
+    ordered = high[order]
+    same = np.flatnonzero(ordered[1:] == ordered[:-1])
+    if (low[order[same + 1]] != low[order[same]]).any():
         order = np.lexsort((low, high))
-    high, low = high[order], low[order]
+        ordered = high[order]
+    high, low = ordered, low[order]
     first = np.flatnonzero(np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))[:len(high)])
     return high[first], low[first], np.add.reduceat(n[order], first) if len(first) else n
 
@@ -191,29 +195,51 @@ def unpack_filter(row: dict, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return slots << np.uint64(width - row["quotient"]) | high, low, _unpacked(row["counts"], size)
 
 
+def _phrases(ids: np.ndarray, new: np.ndarray, more: int, spread) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Spread phrases of ``more`` + 1 frequent words (with an id above 0) within a piece, some at a time."""
+    for start in range(0, len(ids) - more, BLOCK_WORDS):
+        own, fresh = ids[start:start + BLOCK_WORDS + more], new[start:start + BLOCK_WORDS + more]
+        good = own[:len(own) - more] > 0
+        for k in range(1, more + 1):
+            good &= ((own > 0) & ~fresh)[k:len(own) - more + k]
+        at = np.flatnonzero(good)
+        yield spread([own[at + k].astype(np.uint64) if k <= more else np.zeros(len(at), np.uint64) for k in range(LONGEST)])
+
+
 def _count_shard(bits: int, range_bits: int):
-    """Count a shard's phrases; takes its text and the numbers of its frequent words."""
+    """Count a shard's phrases; takes its text and the numbers of its frequent words.
+
+    Phrases are first dealt into parts by their upper bits, so that only one part at a time is
+    sorted and counted.
+    """
     spread, width = Permutation(bits).spread, min(64, 4 * bits) - range_bits
+    part_bits = min(PART_BITS, range_bits)
+    inside, below = np.uint64(width + range_bits - part_bits), np.min_scalar_type((1 << max(0, 4 * bits - 64)) - 1)
 
     def count(texts: pa.Table, numbers: pa.Table) -> pa.Table:
         filters = []
         for data in texts.column("text").to_pylist():
             local, new = unpack_text(data)
-            number = np.zeros(int(local.max()) + 1, np.uint64)
+            number = np.zeros(int(local.max()) + 1, np.uint32)
             number[numbers.column("local").to_numpy()] = numbers.column("id").to_numpy()
-            ids, found = number[local], []
-            good = ids > 0
+            ids, parts = number[local], [[] for _ in range(1 << part_bits)]
+            del local
             for more in range(1, LONGEST):
-                good = good[:-1] & ((ids > 0) & ~new)[more:]
-                at = np.flatnonzero(good)
-                found.append(spread([ids[at + k] if k <= more else np.zeros(len(at), np.uint64) for k in range(LONGEST)]))
-            high, low = (np.concatenate(part) for part in zip(*found))
-            high, low, n = summed(high, low, np.ones(len(high), np.int64))
-            edges = np.searchsorted(high, np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(width))
-            for k, (a, b) in enumerate(zip([0, *edges], [*edges, len(high)])):
-                if a < b:
-                    own = high[a:b] & np.uint64((1 << width) - 1)
-                    filters.append({"range": k, **pack_filter(own, low[a:b], n[a:b], width)})
+                for high, low in _phrases(ids, new, more, spread):
+                    part = high >> inside if part_bits else np.zeros(len(high), np.uint64)
+                    for k, found in enumerate(parts):
+                        own = part == k
+                        found.append((high[own], low[own].astype(below)))
+            for k in range(len(parts)):
+                high, low = (np.concatenate(x) for x in zip(*parts[k])) if parts[k] else (np.zeros(0, np.uint64),) * 2
+                parts[k] = None
+                high, low, n = summed(high, low.astype(np.uint64), np.ones(len(high), np.int64))
+                first, last = (p << range_bits - part_bits for p in (k, k + 1))
+                edges = np.searchsorted(high, np.arange(first + 1, last, dtype=np.uint64) << np.uint64(width))
+                for number_range, a, b in zip(range(first, last), [0, *edges], [*edges, len(high)]):
+                    if a < b:
+                        own = high[a:b] & np.uint64((1 << width) - 1)
+                        filters.append({"range": number_range, **pack_filter(own, low[a:b], n[a:b], width)})
         return pa.Table.from_pylist(filters, _FILTER)
     return count
 
@@ -224,7 +250,9 @@ def _merge(bits: int, range_bits: int, least: int):
 
     def merge(filters: pa.Table) -> pa.Table:
         parts = [unpack_filter(row, width) for row in filters.to_pylist()]
-        high, low, n = summed(*(np.concatenate(part) for part in zip(*parts)))
+        numbers = [np.concatenate(part) for part in zip(*parts)]
+        parts.clear()
+        high, low, n = summed(*numbers)
         often = n >= least
         top = np.uint64(filters.column("range")[0].as_py()) << np.uint64(width)
         ids = np.column_stack(restore(high[often] | top, low[often])).astype(np.int64)

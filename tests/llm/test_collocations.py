@@ -3,13 +3,16 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricewatch.llm import collocations as module
-from pricewatch.llm.collocations import Permutation, collocations, pack_filter, summed, unpack_filter
+from pricewatch.llm.collocations import (SHARD_WORDS, Permutation, collocations, pack_filter, pack_text, summed,
+                                         unpack_filter)
 
 
 def plain_collocations(rows, least, first):
@@ -79,3 +82,14 @@ def test_filters_lose_nothing(bits):
     for k, phrase in enumerate(zip(*(x.tolist() for x in ids))):
         plain[phrase] += k
     assert dict(zip(zip(*(x.tolist() for x in permutation.restore(high, low))), n.tolist())) == plain
+
+
+def test_counting_a_full_shard_takes_little_memory():
+    rng = np.random.default_rng(4)  # made-up text, nearly all of whose phrases are different
+    text = pack_text(rng.integers(0, 50_000, SHARD_WORDS), rng.random(SHARD_WORDS) < 0.1)
+    numbers = pa.table({"local": np.arange(50_000, dtype=np.int32), "id": np.arange(1, 50_001)})
+    tracemalloc.start()
+    module._count_shard(16, 6)(pa.table({"text": [text]}), numbers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 * SHARD_WORDS
