@@ -99,11 +99,15 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     """
     slot = lambda pair: ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
     rules, symbols = [], ids.astype(np.uint64)
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
+    # Only pairs at these places can be frequent: a rare pair stays rare unless it holds a new symbol.
+    places = np.arange(len(symbols) - 1)
+    while len(places):
+        pairs = symbols[places] << np.uint64(32) | symbols[places + 1]
         slots = slot(pairs)
         # A slot counts all pairs that share it, so no frequent pair is left out here.
-        ordered = np.sort(pairs[(np.bincount(slots, minlength=1 << 20) >= LEAST_COUNT)[slots]])
+        common = np.flatnonzero((np.bincount(slots, minlength=1 << 20) >= LEAST_COUNT)[slots])
+        places, pairs, slots = places[common], pairs[common], slots[common]
+        ordered = np.sort(pairs)
         starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
         count = np.diff(starts, append=len(ordered))
         often = np.flatnonzero(count >= LEAST_COUNT)
@@ -112,9 +116,10 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
         chosen = ordered[starts[often[np.argsort(-count[often], kind="stable")[:ROUND_RULES]]]]
         rank = np.full(1 << 20, -1, np.int32)  # of two chosen pairs in one slot, the rarer waits for the next round
         rank[slot(chosen)[::-1]] = np.arange(len(chosen))[::-1]
-        hit = np.flatnonzero(rank[slots] >= 0)
-        hit = hit[chosen[rank[slots[hit]]] == pairs[hit]]
-        at = rank[slots[hit]]
+        at = rank[slots]
+        found = np.flatnonzero(at >= 0)
+        found = found[chosen[at[found]] == pairs[found]]
+        hit, at = places[found], at[found]
         step = np.where(np.diff(hit) == 1, np.diff(at), len(chosen))  # to the rank of an overlapping pair
         apart = step == len(chosen)
         best = np.append(True, apart | (step <= 0)) & np.append(apart | (step >= 0), True)
@@ -123,9 +128,13 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
         hit, at = hit[best], at[best]
         used, number = np.unique(at, return_inverse=True)
         symbols[hit] = number.astype(np.uint64) + np.uint64(first + sum(map(len, rules)))
-        keep = np.ones(len(symbols), bool)
+        keep, open_ = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         keep[hit + 1] = False
-        symbols, pair = symbols[keep], chosen[used]
+        open_[places] = True
+        symbols, open_, pair = symbols[keep], open_[keep], chosen[used]
+        fresh = hit - np.arange(len(hit))  # where the new symbols are now
+        open_[fresh] = open_[np.maximum(fresh - 1, 0)] = True
+        places = np.flatnonzero(open_[:-1])
         rules.append(np.column_stack([pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)]))
     return symbols.astype(np.uint32), np.concatenate([np.zeros((0, 2), np.uint64), *rules]).astype(np.int32)
 
