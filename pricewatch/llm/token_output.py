@@ -126,8 +126,9 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
         place = np.arange(len(hit))
         best &= (place - np.maximum.accumulate(np.where(np.append(True, step != 0), place, 0))) % 2 == 0
         hit, at = hit[best], at[best]
-        used, number = np.unique(at, return_inverse=True)
-        symbols[hit] = number.astype(np.uint64) + np.uint64(first + sum(map(len, rules)))
+        seen = np.bincount(at, minlength=len(chosen)) > 0
+        used, number = np.flatnonzero(seen), np.cumsum(seen) - 1
+        symbols[hit] = number[at].astype(np.uint64) + np.uint64(first + sum(map(len, rules)))
         keep, open_ = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         keep[hit + 1] = False
         open_[places] = True
@@ -147,9 +148,12 @@ def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:
     return np.array(sizes, np.int32)
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
-    """Undo the rules: each symbol's place is known from the lengths, so only open rules are visited again."""
-    sizes = np.append(expansion_lengths(rules, first), 1)
+def expand(symbols: np.ndarray, rules: np.ndarray, first: int, expansions: np.ndarray | None = None) -> np.ndarray:
+    """Undo the rules: each symbol's place is known from the lengths, so only open rules are visited again.
+
+    ``expansions`` are the rules' lengths, where they are already known.
+    """
+    sizes = np.append(expansion_lengths(rules, first) if expansions is None else expansions, 1)
     length = lambda x: sizes[np.where(x >= first, x - first, -1)]
     symbols = symbols.astype(np.int64)
     ends = np.cumsum(length(symbols))
@@ -211,11 +215,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id
 def token_digests(shards: DataFrame, tokenizer: str) -> DataFrame:
     """Decode shards: doc_id, ``start`` (ids of all documents before it), n_tokens, ids_crc32."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = Tokenizer.from_file(tokenizer).get_vocab_size(with_added_tokens=True)
+        first = shared_encoder(tokenizer).tokenizer.get_vocab_size(with_added_tokens=True)
         for batch in batches:
             for row in range(batch.num_rows):
-                part, number, names, lengths, rules, _, symbols = (c[row] for c in batch.columns)
-                ids = expand(np.frombuffer(symbols.as_buffer(), np.uint32), rules.values.to_numpy().reshape(-1, 2), first)
+                part, number, names, lengths, rules, expansions, symbols = (c[row] for c in batch.columns)
+                ids = expand(np.frombuffer(symbols.as_buffer(), np.uint32), rules.values.to_numpy().reshape(-1, 2), first,
+                             expansions.values.to_numpy())
                 size = lengths.values.to_numpy()
                 ends = np.cumsum(size)
                 sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ends - size, ends)]
