@@ -35,6 +35,8 @@ SHARD_WORDS = 1 << 21
 MERGED_COUNTS = 1 << 21
 #: Words whose phrases a task numbers at once, and the upper bits by which it deals them into parts.
 BLOCK_WORDS, PART_BITS = 1 << 17, 3
+#: Rows of a word list that a task hands over at once.
+LISTED_ROWS = 1 << 16
 UNKNOWN = "und"
 
 _BREAK = np.zeros(256, bool)
@@ -68,7 +70,10 @@ def _pieces(column: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarray,
 
 def pack_text(local: np.ndarray, new: np.ndarray) -> bytes:
     """Word numbers and piece starts; all lowest bytes come first, so that the empty highest ones compress."""
-    return (local << 1 | new).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    text = local.astype("<u4")
+    text <<= 1
+    text |= new
+    return text.view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def unpack_text(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -76,29 +81,47 @@ def unpack_text(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return text >> 1, (text & 1).astype(bool)
 
 
+def _distinct(parts: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """Distinct values, and each value's place among them; takes the values out of ``parts``."""
+    coded = pa.chunked_array(parts).dictionary_encode()
+    parts.clear()
+    return coded.chunk(0).dictionary, np.concatenate([part.indices.to_numpy() for part in coded.chunks])
+
+
 def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.RecordBatch]:
     """Pack texts (columns: lang, text) into shards: one row per distinct word, and one with the text."""
     number, langs = TaskContext.get().partitionId() << 32, {}
     found, owners, starts, size = [], [], [], 0
 
-    def shard() -> list[pa.RecordBatch]:
-        coded = pa.chunked_array(found).combine_chunks().dictionary_encode()
-        code, names = coded.indices.to_numpy().astype(np.int64), list(langs)
-        pairs, local, n = np.unique(code * len(names) + np.concatenate(owners), return_inverse=True, return_counts=True)
+    def shard() -> Iterator[pa.RecordBatch]:
+        names = pa.array(list(langs))
+        known, code = _distinct(found)
+        code = code.astype(np.int64)
+        code *= len(names)
+        code += np.concatenate(owners)
+        owners.clear()
+        pairs, local = _distinct([pa.array(code)])
+        del code
+        n = np.bincount(local)
         often = np.argsort(-n, kind="stable")  # frequent words get small numbers, which take little room
-        place = np.empty(len(often), np.int64)
+        place = np.empty(len(often), np.uint32)
         place[often] = np.arange(len(often))
-        pairs, n, count = pairs[often], n[often], len(pairs)
         text = pack_text(place[local], np.concatenate(starts))
-        listed = pa.RecordBatch.from_arrays(
-            [pa.array(np.full(count, number)), pa.array(names).take(pa.array(pairs % len(names))),
-             coded.dictionary.take(pa.array(pairs // len(names))).cast(pa.binary()).cast(pa.string()),
-             pa.array(np.arange(count, dtype=np.int32)), pa.array(n.astype(np.int64)), pa.nulls(count, pa.binary())],
-            schema=_SHARD)
-        return [listed, pa.RecordBatch.from_pylist([{"shard": number, "text": text}], _SHARD)]
+        starts.clear()
+        del local, place
+        yield pa.RecordBatch.from_pylist([{"shard": number, "text": text}], _SHARD)
+        del text
+        for first in range(0, len(often), LISTED_ROWS):
+            at = often[first:first + LISTED_ROWS]
+            pair, count = pairs.to_numpy()[at], len(at)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(count, number)), names.take(pa.array(pair % len(names))),
+                 known.take(pa.array(pair // len(names))).cast(pa.binary()).cast(pa.string()),
+                 pa.array(np.arange(first, first + count, dtype=np.int32)), pa.array(n[at]), pa.nulls(count, pa.binary())],
+                schema=_SHARD)
 
     for batch in batches:
-        of_row = np.array([langs.setdefault(lang, len(langs)) for lang in batch.column(0).to_pylist()], np.int64)
+        of_row = np.array([langs.setdefault(lang, len(langs)) for lang in batch.column(0).to_pylist()], np.int32)
         for row, end, own, per_row, new in _pieces(batch.column(1)):
             found.append(own)
             owners.append(np.repeat(of_row[row:end], per_row))
@@ -106,7 +129,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.
             size += len(new)
             if size >= shard_words:
                 yield from shard()
-                found, owners, starts, size, number = [], [], [], 0, number + 1
+                size, number = 0, number + 1
     if size:
         yield from shard()
 
@@ -235,12 +258,13 @@ def _count_shard(bits: int, range_bits: int):
                 parts[k] = None
                 high, low, n = summed(high, low.astype(np.uint64), np.ones(len(high), np.int64))
                 first, last = (p << range_bits - part_bits for p in (k, k + 1))
-                edges = np.searchsorted(high, np.arange(first + 1, last, dtype=np.uint64) << np.uint64(width))
+                edges, own_filters = np.searchsorted(high, np.arange(first + 1, last, dtype=np.uint64) << np.uint64(width)), []
                 for number_range, a, b in zip(range(first, last), [0, *edges], [*edges, len(high)]):
                     if a < b:
                         own = high[a:b] & np.uint64((1 << width) - 1)
-                        filters.append({"range": number_range, **pack_filter(own, low[a:b], n[a:b], width)})
-        return pa.Table.from_pylist(filters, _FILTER)
+                        own_filters.append({"range": number_range, **pack_filter(own, low[a:b], n[a:b], width)})
+                filters.append(pa.Table.from_pylist(own_filters, _FILTER))
+        return pa.concat_tables(filters) if filters else _FILTER.empty_table()
     return count
 
 

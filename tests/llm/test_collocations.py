@@ -5,6 +5,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 
 from pricewatch.llm import collocations as module
 from pricewatch.llm.collocations import (SHARD_WORDS, Permutation, collocations, pack_filter, pack_text, summed,
-                                         unpack_filter)
+                                         unpack_filter, unpack_text)
 
 
 def plain_collocations(rows, least, first):
@@ -93,3 +94,28 @@ def test_counting_a_full_shard_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 120 * SHARD_WORDS
+
+
+def test_packing_a_full_shard_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(module, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rng = np.random.default_rng(5)  # made-up text of 150,000 different words in two languages
+    said = [[f"w{k}" for k in row] for row in rng.integers(0, 150_000, (SHARD_WORDS >> 9, 512)).tolist()]
+    langs = ["en", "fr"] * (len(said) // 2)
+    batch = pa.record_batch({"lang": langs, "text": [" ".join(row) for row in said]})
+    tracemalloc.start()
+    rows, listed, text = [], [], None
+    for out in module._shards(iter([batch]), SHARD_WORDS):
+        rows.append(len(out))
+        if out.column("word").null_count:
+            text = out.column("text")[0].as_py()
+        else:
+            listed.append(out.select(["lang", "word", "local", "n"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * SHARD_WORDS and max(rows) <= 1 << 16
+
+    listed, (local, new) = pa.Table.from_batches(listed), unpack_text(text)
+    assert listed["local"].to_pylist() == list(range(len(listed))) and new.sum() == len(said)
+    assert (np.bincount(local) == listed["n"].to_numpy()).all()
+    assert listed["word"].take(pa.array(local)).to_pylist() == [word for row in said for word in row]
+    assert listed["lang"].take(pa.array(local[::512])).to_pylist() == langs
