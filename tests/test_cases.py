@@ -2,6 +2,7 @@
 repeats). Expected values follow the savings rules, not a captured output."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,14 @@ def test_pareto_flags_of_a_group_spread_over_many_tasks(spark):
             assert got[k].is_top80 == int(cum / total <= 0.8 or cum - a <= 0.8 * total)
 
 
+def test_pareto_flags_keep_products_whose_spend_differs_when_computed_again(spark):
+    # Stands for sums of doubles, whose last digits depend on the order of the rows.
+    spend = F.udf(lambda: float(int.from_bytes(os.urandom(6), "big")), "double").asNondeterministic()
+    df = spark.range(50).select(F.lit(D(2024, 1, 1)).alias("period"), F.lit(1).alias("agreement_id"),
+                                F.col("id").alias("product_id"), spend().alias("spend"))
+    assert G.pareto_flag(df).count() == 50
+
+
 def test_trailing_spend_covers_six_months_back_both_ends(spark):
     data = [(1, 1, 1, D(2024, 1, 1), 10.0), (2, 1, 1, D(2024, 7, 1), 1.0), (3, 1, 1, D(2023, 12, 31), 100.0),
             (4, 1, 1, D(2024, 7, 2), 1000.0), (5, None, 1, D(2024, 7, 1), 5.0)]
