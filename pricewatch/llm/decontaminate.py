Benchmark passages (op7_benchmark_decontamination): leave texts where they are read

Symptom: The search for benchmark passages in op7_benchmark_decontamination shuffled more than its whole input, because every document's text was moved.
Evidence: Over 0.51 GB, 563 of the 614 MB shuffled were texts, sent to a join where few documents had a candidate to compare. That join also counted the words of every text.
Fix: Candidates are compared with the text's words in the scan that finds them, and words are counted before the join. Documents then meet their finds by id and a hash of the text. Only a benchmark too large to broadcast still moves texts.
Effect: at 0.6 GB of input CPU 790 -> 635 s, shuffle 0.75 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 5762 -> 4153 s, shuffle 7.42 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 408 -> 433 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.session import materialize, read_table
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # before A-Z are in lower case
-GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # A-Z are in lower case by then
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHINGLE = 3
 #: Up to this many joined shingles (some 100 MB) go to every executor; more are shuffled.
@@ -65,7 +64,10 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     all count; rows with the same id are judged each on its own text; a null id keeps its
     row; an empty table of documents gives an empty one, an empty benchmark hits nothing.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    # The hash tells rows with the same id apart, so that texts need not be moved to their finds.
+    texts = (docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+             .select("id", F.xxhash64("text").alias("hash"), "text"))
+    exact = _words(F.translate("text", UPPER, LOWER))
     windows = _windows(items.select(F.col(item_column).cast("string").alias("item"), F.col(item_text).alias("text")),
                        window)
     sizes = sorted(r[0] for r in windows.select("shingle").distinct().collect()) or [SHINGLE]  # 1 to SHINGLE
@@ -73,10 +75,13 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     folded = windows.withColumn("folded", F.transform("words", _fold))
     tokens = _stack([_shingles(folded.where(F.col("shingle") == n), n) for n in sizes]).drop("folded")
     known = tokens.select("token").distinct()
-    fit = F.broadcast if known.count() <= BROADCAST_ROWS else (lambda df: df)
+    small = known.count() <= BROADCAST_ROWS
+    fit = F.broadcast if small else (lambda df: df)
 
-    bare = texts.select("id", _words(_fold("text")).alias("folded")).withColumn("total", F.size("folded"))
-    spots = _stack([_shingles(bare, n) for n in sizes]).select("id", "total", F.col("offset").alias("at"), "token")
+    words = (texts.select("id", "hash", exact.alias("exact"), _words(_fold("text")).alias("folded"))
+             .withColumn("total", F.size("folded")))
+    bare = words.drop("exact")
+    spots = _stack([_shingles(bare, n).select("token") for n in sizes])
     counts = spots.join(fit(known), "token").groupBy("token").count()
     rarest = Window.partitionBy("words").orderBy("count", "token", "offset")
     complete = Window.partitionBy("words")
@@ -87,17 +92,26 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
               .where("rank = 1 and missing = 0").select("token", "offset", "length", "words", "items"))
     prefix = materialize(prefix, "rare-shingles")
 
-    begin = F.col("at") - F.col("offset")
-    found = (spots.join(fit(prefix), "token").where((begin >= 0) & (begin + F.col("length") <= F.col("total")))
-             .groupBy("id").agg(F.collect_list(F.struct(begin.alias("begin"), "length", "words", "items"))
-                                .alias("found")))
-    exact = _words(F.translate("text", UPPER, LOWER))
-    hits = F.when(F.col("found").isNotNull(), F.get(F.transform(F.array(exact), lambda words: F.filter(
-        "found", lambda f: F.slice(words, f["begin"] + 1, f["length"]) == f["words"])), F.lit(0)))
+    def candidates(texts: DataFrame, size: int) -> DataFrame:
+        begin = F.col("at") - F.col("offset")
+        return (_shingles(texts, size).withColumnRenamed("offset", "at").drop("folded").join(fit(prefix), "token")
+                .where((begin >= 0) & (begin + F.col("length") <= F.col("total"))).withColumn("begin", begin))
+
+    # Conditions may be checked in any order, and a slice can't begin before the text.
+    same = F.slice("exact", F.greatest("begin", F.lit(0)) + 1, F.col("length")) == F.col("words")
+    if small:  # each text is at hand where its candidates are found
+        hits = _stack([candidates(words, n).where(same).select("id", "hash", "begin", "length", "items")
+                       for n in sizes])
+    else:
+        near = _stack([candidates(bare, n) for n in sizes]).select("id", "hash", "begin", "length", "words", "items")
+        hits = (near.distinct().alias("n")
+                .join(words.select("id", "hash", "exact").alias("t"), F.expr("n.id <=> t.id and n.hash = t.hash"))
+                .where(same).select("n.id", "n.hash", "begin", "length", "items"))
+    found = hits.groupBy("id", "hash").agg(F.collect_set(F.struct("begin", "length", "items")).alias("hits"))
     covered = F.flatten(F.transform("hits", lambda f: F.sequence(f["begin"], f["begin"] + f["length"] - 1)))
-    return (texts.alias("t").join(found.alias("f"), F.expr("t.id <=> f.id"), "left")
-            .select("t.id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), hits.alias("hits"))
-            .select(F.col("id").alias(id_column), "n_words",
+    return (texts.select("id", "hash", F.size(exact).cast("long").alias("n_words")).alias("t")
+            .join(found.alias("f"), F.expr("t.id <=> f.id and t.hash = f.hash"), "left")
+            .select(F.col("t.id").alias(id_column), "n_words",
                     F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.array_sort(F.array_distinct(F.flatten("hits.items"))),
                                F.array().cast("array<string>")).alias("items")))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+from pricewatch.llm import decontaminate
 from pricewatch.llm.components import connected_components
 from pricewatch.llm.decontaminate import benchmark_overlap, contaminated_documents
 from pricewatch.llm.exact_dedup import exact_duplicate_documents, exact_duplicates
@@ -130,11 +131,14 @@ def test_benchmark_overlap(spark, folder, docs):
         assert g.items_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
 
 
-def test_benchmark_overlap_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_rows", [decontaminate.BROADCAST_ROWS, 0])
+def test_benchmark_overlap_odd_rows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", broadcast_rows)
     run = "a b c d e f g h i j"  # made-up passages
     items = [(1, run + " k l"), (2, run), (10, "Q"), (11, "É x"), (12, None), (13, "..."), (14, "a a a a a a a a a a a")]
     texts = [(1, None), (2, ""), (3, run.upper() + ", K!"), (4, "x " + run + " k l " + run), (5, "q-q"), (6, "é X"),
-             (7, "É X"), (8, "a " * 30), (None, "q"), (3, "nothing here")]
+             (7, "É X"), (8, "a " * 30), (None, "q"), (3, "nothing here"),
+             (None, None), (None, run), (9, run), (9, run)]
     df = spark.createDataFrame([(*t, "c") for t in texts], "doc_id long, text string, items string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     got = Counter((r.doc_id, r.n_words, r.n_hit, ",".join(r["items"])) for r in benchmark_overlap(df, bench).collect())
@@ -143,6 +147,14 @@ def test_benchmark_overlap_odd_rows(spark):
     assert {r.n_hit for r in benchmark_overlap(df, bench.limit(0)).collect()} == {0}
 
 
+def test_benchmark_overlap_moves_no_texts(spark):
+    df = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    plan = benchmark_overlap(df, bench)._jdf.queryExecution().optimizedPlan().toString()
+    above, joined, _ = plan.partition("Join LeftOuter")
+    assert joined and "text#" not in above
+
+
 def test_mix(spark, folder, docs):
     got = {r.doc_id: r for r in documents_mixed(spark, folder).collect()}
     sizes = {i: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for i, r in docs.items()}
