@@ -113,6 +113,46 @@ def test_trailing_spend_covers_six_months_back_both_ends(spark):
     assert D(2024, 8, 1) not in got
 
 
+# ---------------------------------------------------------------- order lines
+
+def order_tables(spark):
+    day = dt.datetime(2024, 5, 10, 9)
+    headers = spark.createDataFrame(
+        [(1, "A", day, " clp", 7, 8, 703, 2, 4), (2, "B", day, "USD", 7, None, 703, 2, 4),
+         (3, "C", day, None, None, 8, 703, 2, 4), (None, "D", day, "CLP", 7, 8, 703, 2, 4)],
+        "order_id long, order_code string, sent_at timestamp_ntz, currency string, buyer_org long, seller_org long, "
+        "justify_type int, is_integrated int, buyer_status int")
+    items = spark.createDataFrame(
+        [(10, 1, "T", 5801, "Pen (42)", 2.0, 100), (10, 1, "T", 5801, "Pen (42)", 2.0, 100), (11, 1, None, None, None, 0.0, 100),
+         (12, 2, "T", 5801, "Pen", 1.0, 3), (13, 3, "T", 5801, "Pen (7)", 1.0, 3), (14, None, "T", 5801, "Pen (8)", 1.0, 3)],
+        "item_id long, order_id long, tender_id string, agreement_id long, description string, quantity double, total_amount long")
+    rates = spark.createDataFrame([("usd ", D(2024, 5, 1), D(2024, 5, 9), 900.0)],
+                                  "currency string, date_from date, date_to date, value double")
+    return headers, items, rates
+
+
+def test_order_lines_of_odd_orders_and_repeated_items(spark):
+    headers, items, rates = order_tables(spark)
+    lines = O.eligible_order_lines(headers, items, None, rates, carry=["description"])
+    got = rows(lines, "item_id", "product_id", "amount_clp", "unit_net", "description")
+    assert sorted(got, key=lambda r: r[0]) == [
+        (10, 42, 100.0, 50.0, "Pen (42)"), (10, 42, 100.0, 50.0, "Pen (42)"), (11, None, 100.0, None, None),
+        (12, None, 2700.0, 2700.0, "Pen"), (13, 7, None, None, "Pen (7)")]
+
+
+def test_order_lines_are_moved_once_and_without_their_description(spark):
+    headers, items, rates = order_tables(spark)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plans = O.eligible_order_lines(headers, items, None, rates)._jdf.queryExecution()
+        above, joined, _ = plans.optimizedPlan().toString().partition("Join Inner")
+        assert joined and "description" not in above
+        assert "BroadcastHashJoin [currency" in plans.executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 # ---------------------------------------------------------------- quote cleaning
 
 QUOTE_SCHEMA = ("product_code long, store_id long, category string, captured_at timestamp_ntz, "
